@@ -50,13 +50,32 @@ def sink_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def sink_parquet_partitioned(df: DataFrame, path: str, *columns: str) -> None:
+def sink_parquet_partitioned(
+    df: DataFrame, path: str, columns: list[str], spread_by: list[str] | None = None
+) -> None:
     """Overwrite a Parquet table partitioned by ``columns``.
 
-    Rows are clustered by the partition columns first so that each task
-    writes few partition folders and each folder gets few files.
+    With ``spread_by`` rows are first range-partitioned on the partition
+    columns followed by those finer columns: each task then holds a few
+    neighbouring partition values, so folders get few files, and a hot
+    value (a brand with a seventh of all rows) is split over several tasks
+    by the finer columns instead of landing in one.
     """
-    df.repartition(*[F.col(c) for c in columns]).write.mode("overwrite").partitionBy(*columns).parquet(path)
+    if spread_by:
+        df = df.repartitionByRange(*[F.col(c) for c in [*columns, *spread_by]])
+    df.write.mode("overwrite").partitionBy(*columns).parquet(path)
+
+
+def _csv_writer(df: DataFrame):
+    # Text is written exactly: no trimming of blanks, quotes doubled inside
+    # quoted fields, fields holding commas or quotes quoted.
+    return (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
 
 
 def sink_csv_single(df: DataFrame, path: str) -> None:
@@ -65,12 +84,12 @@ def sink_csv_single(df: DataFrame, path: str) -> None:
     Meant for small results such as one brand's summary: the rows move to a
     single task only after all upstream work ran in parallel.
     """
-    df.repartition(1).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    _csv_writer(df.repartition(1)).csv(path)
 
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Overwrite a folder with headed CSV files, one per partition."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    _csv_writer(df).csv(path)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:

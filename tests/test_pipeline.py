@@ -1,0 +1,38 @@
+import os
+
+import pytest
+
+from clicklake.plans import pipeline
+from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
+
+CASES = [
+    (pipeline.build_lake, pipeline.BUILD_LAKE_SQL),
+    (pipeline.brand_report_run, pipeline.BRAND_REPORT_RUN_SQL),
+    (pipeline.multi_brand_report_run, pipeline.MULTI_BRAND_REPORT_RUN_SQL),
+    (pipeline.events_by_day_store, pipeline.EVENTS_BY_DAY_STORE_SQL),
+    (pipeline.brand_partitioned_products, pipeline.BRAND_PARTITIONED_PRODUCTS_SQL),
+    (pipeline.raw_log_csv_roundtrip, pipeline.RAW_LOG_CSV_ROUNDTRIP_SQL),
+    (pipeline.summary_sql_reports, pipeline.SUMMARY_SQL_REPORTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, mid_root, job, sql):
+    assert_same_rows(rows_of_spark(job(spark, mid_root)), rows_of_duck(duck(mid_root), sql))
+
+
+def test_brand_report_checks_are_reported_not_fatal(spark, small_root):
+    report = pipeline.run_brand_report(spark, small_root)
+    checks = {(r["table_name"], r["check_name"]): r for r in report.checks.collect()}
+    assert checks[("summary", "summary_key")]["passed"] is True
+    assert checks[("product", "product_key")]["passed"] is False
+    assert all(checks[(t, "not_empty")]["passed"] for t in ("product", "event", "user", "summary"))
+    files = [f for f in os.listdir(report.output.removeprefix("file:")) if f.startswith("part-")]
+    assert len(files) == 1
+
+
+def test_build_lake_twice_gives_same_tables(spark, small_root, tmp_path):
+    out = str(tmp_path / "lake")
+    first = sorted(pipeline.build_lake(spark, small_root, out).collect())
+    again = sorted(pipeline.build_lake(spark, small_root, out).collect())
+    assert first == again
