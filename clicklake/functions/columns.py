@@ -90,9 +90,8 @@ def utc_hour(event_time: str | Column = "event_time") -> Column:
 
 def utc_weekday(event_time: str | Column = "event_time") -> Column:
     """Day of week in UTC, 1 = Monday to 7 = Sunday, taken from the text."""
-    head = F.substring(_col(event_time), 1, 19)
-    d = F.try_make_date(_time_field(head, 1), _time_field(head, 3), _time_field(head, 4))
-    return (F.weekday(d) + 1).cast("int")
+    day = F.translate(F.substring(_col(event_time), 1, 10), "/", "-").try_cast("date")
+    return (F.weekday(day) + 1).cast("int")
 
 
 def category_levels(category_code: str | Column = "category_code") -> list[Column]:
