@@ -62,26 +62,17 @@ def column_profile(df: DataFrame, with_row_count: bool = False) -> DataFrame:
 def approx_column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: row_count, exact null_count and an estimated distinct count.
 
-    One pass with HyperLogLog++ sketches (relative standard deviation
-    ``rsd``); NULLs are not counted as values.
+    Columns are unpivoted to (column_name, value) and each column keeps one
+    HyperLogLog++ sketch (relative standard deviation ``rsd``), combined
+    map-side, so one pass over the rows serves every column. NULLs are not
+    counted as values.
     """
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"{c}__distinct"))
-    one = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__nulls").alias("null_count"),
-                F.col(f"{c}__distinct").cast("double").alias("distinct_estimate"),
-            )
-            for c in df.columns
-        ]
-    )
-    return one.select("row_count", F.inline(rows)).select(
-        "column_name", "row_count", "null_count", "distinct_estimate"
+    as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    pairs = as_text.unpivot([], df.columns, "column_name", "value")
+    return pairs.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"),
     )
 
 
