@@ -67,25 +67,21 @@ def date_parts(date: str | Column) -> list[Column]:
     ]
 
 
-def _time_field(text: Column, group: int) -> Column:
-    return F.regexp_extract(text, _DATE_TIME, group).cast("int")
-
-
 def event_timestamp(event_time: str | Column = "event_time") -> Column:
     """First 19 characters read as ``YYYY-MM-DD hh:mm:ss`` or the slashed form, in UTC.
 
-    The result is an instant; it does not depend on the session time zone.
-    Anything else, including impossible dates, gives NULL.
+    The text is checked against the pattern once, then parsed with an
+    explicit UTC offset, so the instant does not depend on the session time
+    zone. Anything else, including impossible dates and times, gives NULL.
     """
     head = F.substring(_col(event_time), 1, 19)
-    fields = [_time_field(head, g) for g in (1, 3, 4, 5, 6, 7)]
-    stamp = F.try_make_timestamp(*fields, F.lit("UTC"))
-    return F.when(head.rlike(_DATE_TIME), stamp)
+    utc = F.concat(F.translate(head, "/", "-"), F.lit("Z"))
+    return F.when(head.rlike(_DATE_TIME), F.try_to_timestamp(utc, F.lit("yyyy-MM-dd HH:mm:ssX")))
 
 
 def utc_hour(event_time: str | Column = "event_time") -> Column:
     """Hour of day in UTC, taken from the text (valid only where event_timestamp is)."""
-    return _time_field(F.substring(_col(event_time), 1, 19), 5)
+    return F.substring(_col(event_time), 12, 2).try_cast("int")
 
 
 def utc_weekday(event_time: str | Column = "event_time") -> Column:

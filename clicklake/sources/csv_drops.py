@@ -59,20 +59,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.transform(split_fields(F.col("line")), unquote).alias("header"),
     )
     body = lines.where(F.col("line_no") > 1).join(headers, "file_name")
-    raw = split_fields(F.col("line"))
-    n, expected = F.size(raw), F.size("header")
+    # Each step is its own projection, so the split and the unquoting run
+    # once per line instead of once per output column.
+    fields = body.withColumn("fields", split_fields(F.col("line")))
+    n, expected = F.size("fields"), F.size("header")
     reason = (
         F.when(F.col("line") == "", F.lit("empty"))
         .when(F.col("line") == F.col("header_line"), F.lit("header"))
         .when(n < expected, F.lit("too_few_fields"))
         .when(n > expected, F.lit("too_many_fields"))
     )
-    values = F.transform(raw, unquote)
-    bound = [
-        F.when(reason.isNull(), F.get(values, F.array_position("header", c).cast("int") - 1)).alias(c)
-        for c in RAW_COLUMNS
-    ]
-    return body.select("file_name", "line_no", "line", reason.alias("reason"), *bound)
+    judged = fields.withColumn("reason", reason).withColumn(
+        "values", F.when(F.col("reason").isNull(), F.transform("fields", unquote))
+    )
+    bound = [F.get("values", F.array_position("header", c).cast("int") - 1).alias(c) for c in RAW_COLUMNS]
+    return judged.select("file_name", "line_no", "line", "reason", *bound)
 
 
 def good_rows(classified: DataFrame) -> DataFrame:
