@@ -31,6 +31,9 @@ def small_root():
     return data_root("sf0.001")
 
 
-@pytest.fixture(scope="session")
-def mid_root():
-    return data_root("sf0.01")
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def mid_root(request):
+    """The mid-size tables and a small copy full of NULLs, repeats and repeated keys."""
+    if request.param == "odd":
+        return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return data_root(request.param)
