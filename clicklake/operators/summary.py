@@ -38,16 +38,29 @@ def daily_event_counts(events: DataFrame) -> DataFrame:
     )
 
 
+# A brand's product ids are broadcast to the event scan only when a count
+# shows there are at most this many; beyond it the events are joined by
+# shuffle after aggregation, as for all brands.
+BROADCAST_KEY_LIMIT = 1_000_000
+
+
 def daily_summary_exact(
     products: DataFrame,
     events: DataFrame,
     where: Column | None = None,
     extra_keys: list[str] | None = None,
+    key_limit: int = BROADCAST_KEY_LIMIT,
 ) -> DataFrame:
     """Summary with ``total_sum`` as an exact decimal; ``where`` filters product rows.
 
     ``extra_keys`` are product-side columns (already on ``products``) that
     join the grouping, such as a report name.
+
+    With a filter, the selected products' price sums are stored once and
+    their distinct product ids counted. When the ids are few enough they are
+    broadcast and semi-joined to the events; Catalyst pushes that semi-join
+    below the event deduplication, so only the selected products' events are
+    shuffled. Otherwise every event is aggregated and joined by shuffle.
     """
     extra = list(extra_keys or [])
     cats = products.select(*extra, "brand", *category_levels("category_code"), "product_id", "price")
@@ -56,6 +69,11 @@ def daily_summary_exact(
     prices = cats.groupBy(*extra, "product_id", "brand", "category_micro").agg(
         F.sum(exact("price")).alias("price_sum")
     )
+    if where is not None:
+        prices = prices.checkpoint()
+        ids = prices.select("product_id").distinct()
+        if ids.count() <= key_limit:
+            events = events.join(F.broadcast(ids), "product_id", "left_semi")
     counts = daily_event_counts(events)
     return (
         prices.join(counts, "product_id")
