@@ -117,7 +117,7 @@ def purchase_propensity(events: DataFrame, open_seconds: int = OPEN_SECONDS) ->
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    model = pipeline.fit(train)
+    model = batch.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     scored = model.transform(feats.where(is_open)).select(
         "user_session",
@@ -364,5 +364,5 @@ def intent_segments(events: DataFrame, k: int = 5) -> DataFrame:
             KMeans(featuresCol="features", predictionCol="segment", k=k, seed=SEED, maxIter=50),
         ]
     )
-    model = pipeline.fit(logged)
+    model = batch.fit(logged)
     return model.transform(logged).select("user_id", F.col("segment").cast("int").alias("segment"), *SEGMENT_FEATURES)

@@ -61,7 +61,7 @@ def report_target(spark: SparkSession, root: str, report_name: str = DEFAULT_REP
     """The (field, value) a configured report filters products on.
 
     Settings tables hold a handful of rows and do not grow, so reading one
-    row to the driver is a lookup, not data movement.
+    row to Spark's driver is a lookup, not data movement.
     """
     row = (
         report_targets(spark, root)

@@ -2,17 +2,17 @@ import os
 
 import pytest
 
-from clicklake.plans import pipeline
+from clicklake.plans import batch
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
 CASES = [
-    (pipeline.build_lake, pipeline.BUILD_LAKE_SQL),
-    (pipeline.brand_report_run, pipeline.BRAND_REPORT_RUN_SQL),
-    (pipeline.multi_brand_report_run, pipeline.MULTI_BRAND_REPORT_RUN_SQL),
-    (pipeline.events_by_day_store, pipeline.EVENTS_BY_DAY_STORE_SQL),
-    (pipeline.brand_partitioned_products, pipeline.BRAND_PARTITIONED_PRODUCTS_SQL),
-    (pipeline.raw_log_csv_roundtrip, pipeline.RAW_LOG_CSV_ROUNDTRIP_SQL),
-    (pipeline.summary_sql_reports, pipeline.SUMMARY_SQL_REPORTS_SQL),
+    (batch.build_lake, batch.BUILD_LAKE_SQL),
+    (batch.brand_report_run, batch.BRAND_REPORT_RUN_SQL),
+    (batch.multi_brand_report_run, batch.MULTI_BRAND_REPORT_RUN_SQL),
+    (batch.events_by_day_store, batch.EVENTS_BY_DAY_STORE_SQL),
+    (batch.brand_partitioned_products, batch.BRAND_PARTITIONED_PRODUCTS_SQL),
+    (batch.raw_log_csv_roundtrip, batch.RAW_LOG_CSV_ROUNDTRIP_SQL),
+    (batch.summary_sql_reports, batch.SUMMARY_SQL_REPORTS_SQL),
 ]
 
 
@@ -22,7 +22,7 @@ def test_matches_reference_sql(spark, mid_root, job, sql):
 
 
 def test_brand_report_checks_are_reported_not_fatal(spark, small_root):
-    report = pipeline.run_brand_report(spark, small_root)
+    report = batch.run_brand_report(spark, small_root)
     checks = {(r["table_name"], r["check_name"]): r for r in report.checks.collect()}
     assert checks[("summary", "summary_key")]["passed"] is True
     assert checks[("product", "product_key")]["passed"] is False
@@ -33,6 +33,6 @@ def test_brand_report_checks_are_reported_not_fatal(spark, small_root):
 
 def test_build_lake_twice_gives_same_tables(spark, small_root, tmp_path):
     out = str(tmp_path / "lake")
-    first = sorted(pipeline.build_lake(spark, small_root, out).collect())
-    again = sorted(pipeline.build_lake(spark, small_root, out).collect())
+    first = sorted(batch.build_lake(spark, small_root, out).collect())
+    again = sorted(batch.build_lake(spark, small_root, out).collect())
     assert first == again

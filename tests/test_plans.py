@@ -5,7 +5,7 @@ import io
 
 from clicklake.operators import lake
 from clicklake.operators.summary import daily_summary
-from clicklake.plans import pipeline
+from clicklake.plans import batch
 from clicklake.sources.tables import raw_events
 
 
@@ -45,8 +45,8 @@ def test_brand_summary_prefilters_events_with_broadcast_ids(spark, small_root):
 
 
 def test_partition_filters_prune_folders(spark, small_root):
-    day = pipeline.events_by_day_store(spark, small_root)
+    day = batch.events_by_day_store(spark, small_root)
     plan = plan_of(day)
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
-    brand = pipeline.brand_partitioned_products(spark, small_root)
+    brand = batch.brand_partitioned_products(spark, small_root)
     assert "PartitionFilters: [isnotnull(brand" in plan_of(brand)
