@@ -50,13 +50,16 @@ def daily_summary_exact(
     where: Column | None = None,
     extra_keys: list[str] | None = None,
     key_limit: int = BROADCAST_KEY_LIMIT,
+    selective: bool | None = None,
 ) -> DataFrame:
     """Summary with ``total_sum`` as an exact decimal; ``where`` filters product rows.
 
     ``extra_keys`` are product-side columns (already on ``products``) that
-    join the grouping, such as a report name.
+    join the grouping, such as a report name. ``selective`` says the product
+    rows cover a small part of all products (by default: when ``where`` is
+    given).
 
-    With a filter, the selected products' price sums are stored once and
+    For selective products, their price sums are stored once and
     their distinct product ids counted. When the ids are few enough they are
     broadcast and semi-joined to the events; Catalyst pushes that semi-join
     below the event deduplication, so only the selected products' events are
@@ -69,7 +72,9 @@ def daily_summary_exact(
     prices = cats.groupBy(*extra, "product_id", "brand", "category_micro").agg(
         F.sum(exact("price")).alias("price_sum")
     )
-    if where is not None:
+    if selective is None:
+        selective = where is not None
+    if selective:
         prices = prices.checkpoint()
         ids = prices.select("product_id").distinct()
         if ids.count() <= key_limit:

@@ -160,7 +160,7 @@ def multi_brand_summary(products: DataFrame, events: DataFrame, targets: DataFra
         t = F.broadcast(targets.where(F.col("target_field") == F.lit(field)))
         part = products.join(t, products[field] == t["target_value"]).select("report_name", *products.columns)
         tagged = part if tagged is None else tagged.unionByName(part)
-    out = daily_summary_exact(tagged, events, extra_keys=["report_name"])
+    out = daily_summary_exact(tagged, events, extra_keys=["report_name"], selective=True)
     return to_double(out.select("report_name", *SUMMARY_KEYS, "total_sum"), "total_sum")
 
 
