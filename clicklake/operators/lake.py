@@ -109,26 +109,35 @@ def typed_raw_events(raw: DataFrame) -> DataFrame:
     )
 
 
-def merged_events(raw: DataFrame) -> DataFrame:
+def merged_events(raw: DataFrame, price: bool = True, labels: bool = True) -> DataFrame:
     """One row per logged event, exact and re-spelt repeats merged.
 
     Rows equal in event_time, event_type, product_id, user_id and
-    user_session (NULLs equal) are one event. Its price is the largest price
-    of its rows (exact decimal, NULL if none is readable); its brand and
-    category_code come from its first row by brand, then category_code,
-    ascending with NULLs last. Partial aggregation runs before the shuffle,
-    and the grouping key includes the event time, so no key is hot.
+    user_session (NULLs equal) are one event. With ``price`` its price is the
+    largest price of its rows (exact decimal, NULL if none is readable);
+    with ``labels`` its brand and category_code come from its first row by
+    brand, then category_code, ascending with NULLs last. Partial
+    aggregation runs before the shuffle, and the grouping key includes the
+    event time, so no key is hot. Jobs that need neither get a plain
+    distinct, which aggregates by hash; text labels need a sort-based
+    aggregation.
     """
-    first = F.min(
-        F.struct(
-            F.col("brand").isNull().alias("no_brand"),
-            F.col("brand").alias("brand"),
-            F.col("category_code").isNull().alias("no_code"),
-            F.col("category_code").alias("category_code"),
+    aggs = []
+    if price:
+        aggs.append(F.max(price_decimal("price")).alias("price"))
+    if labels:
+        first = F.min(
+            F.struct(
+                F.col("brand").isNull().alias("no_brand"),
+                F.col("brand").alias("brand"),
+                F.col("category_code").isNull().alias("no_code"),
+                F.col("category_code").alias("category_code"),
+            )
         )
-    )
-    return (
-        raw.groupBy(*EVENT_IDENTITY)
-        .agg(F.max(price_decimal("price")).alias("price"), first.alias("first"))
-        .select(*EVENT_IDENTITY, "price", F.col("first.brand").alias("brand"), F.col("first.category_code").alias("category_code"))
-    )
+        aggs.append(first.alias("first"))
+    if not aggs:
+        return raw.select(*EVENT_IDENTITY).distinct()
+    out = [*EVENT_IDENTITY] + (["price"] if price else [])
+    if labels:
+        out += [F.col("first.brand").alias("brand"), F.col("first.category_code").alias("category_code")]
+    return raw.groupBy(*EVENT_IDENTITY).agg(*aggs).select(*out)

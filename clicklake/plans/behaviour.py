@@ -18,8 +18,8 @@ from clicklake.plans.lake_sql import (
 from clicklake.sources.tables import default_brand, raw_events
 
 
-def _merged(spark: SparkSession, root: str) -> DataFrame:
-    return lake.merged_events(raw_events(spark, root))
+def _merged(spark: SparkSession, root: str, price: bool = True, labels: bool = True) -> DataFrame:
+    return lake.merged_events(raw_events(spark, root), price=price, labels=labels)
 
 
 def brand_top_products_daily(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def brand_top_products_daily(spark: SparkSession, root: str, brand: str | None =
 
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
-    return b.price_history(_merged(spark, root))
+    return b.price_history(_merged(spark, root, labels=False))
 
 
 def true_brand_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -46,7 +46,7 @@ def conversion_funnel_by_brand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
-    return b.session_summary(_merged(spark, root))
+    return b.session_summary(_merged(spark, root, labels=False))
 
 
 def cart_abandonment_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -54,15 +54,15 @@ def cart_abandonment_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
-    return b.daily_active_users(_merged(spark, root))
+    return b.daily_active_users(_merged(spark, root, price=False, labels=False))
 
 
 def hourly_traffic_profile(spark: SparkSession, root: str) -> DataFrame:
-    return b.hourly_traffic(_merged(spark, root))
+    return b.hourly_traffic(_merged(spark, root, price=False, labels=False))
 
 
 def brand_event_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return b.brand_event_pivot(_merged(spark, root))
+    return b.brand_event_pivot(_merged(spark, root, price=False))
 
 
 def category_rollup_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -70,11 +70,11 @@ def category_rollup_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
-    return b.repeat_buyers(_merged(spark, root))
+    return b.repeat_buyers(_merged(spark, root, labels=False))
 
 
 def brand_rank_within_category(spark: SparkSession, root: str) -> DataFrame:
-    return b.brand_rank_within_category(_merged(spark, root))
+    return b.brand_rank_within_category(_merged(spark, root, price=False))
 
 
 def shared_session_report(spark: SparkSession, root: str) -> DataFrame:
@@ -87,15 +87,15 @@ def brand_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def user_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Visits rebuilt per user with a 30-minute silence rule."""
-    return gap_visits(_merged(spark, root))
+    return gap_visits(_merged(spark, root, price=False, labels=False))
 
 
 def product_view_to_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
-    return b.view_to_purchase_rate(_merged(spark, root))
+    return b.view_to_purchase_rate(_merged(spark, root, price=False, labels=False))
 
 
 def brand_view_share_daily(spark: SparkSession, root: str) -> DataFrame:
-    return b.brand_view_share_daily(_merged(spark, root))
+    return b.brand_view_share_daily(_merged(spark, root, price=False))
 
 
 _ED = EVENT_DATE_SQL.format(col="event_time")

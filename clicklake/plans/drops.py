@@ -1,7 +1,7 @@
 """Jobs over the December CSV drops: ingest, quarantine, merge into the lake, refresh.
 
-The drops are parsed once per run into one classified table partitioned by
-outcome (``good`` rows and ``bad`` lines), so one pass both ingests and
+The drops are parsed once per run into one table partitioned by outcome
+(``good`` rows and ``quarantine`` lines), so one pass both ingests and
 quarantines. Merging into the lake's event table rewrites only the event
 date partitions that gain rows, with dynamic partition overwrite; untouched
 partitions keep their files, and a rerun with the same drops finds nothing
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clicklake.functions import event_date
 from clicklake.operators import lake
@@ -24,30 +25,53 @@ from clicklake.sources.files import scan_parquet, sink_parquet
 from clicklake.sources.tables import RAW_COLUMNS, log_lines, raw_events
 
 _DATE_PARTS = ["year", "month", "day"]
+STORED_DROPS = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("line_no", LongType()),
+        StructField("line", StringType()),
+        StructField("reason", StringType()),
+        *[StructField(c, StringType()) for c in RAW_COLUMNS],
+        StructField("outcome", StringType()),
+    ]
+)
 
 
 @dataclass
 class IngestedDrops:
-    """Where one ingest run stored the drops' good rows and bad lines."""
+    """Where one ingest run stored the drops: good rows and quarantined lines."""
 
     root: str
 
+    def _outcome(self, spark: SparkSession, outcome: str) -> DataFrame:
+        stored = spark.read.schema(STORED_DROPS).parquet(self.root)
+        return stored.where(F.col("outcome") == F.lit(outcome))
+
     def good(self, spark: SparkSession) -> DataFrame:
-        return scan_parquet(spark, f"{self.root}/good").select(*csv_drops.GOOD_COLUMNS)
+        return self._outcome(spark, "good").select(*csv_drops.GOOD_COLUMNS)
 
     def bad(self, spark: SparkSession) -> DataFrame:
-        return scan_parquet(spark, f"{self.root}/quarantine").select(*csv_drops.BAD_COLUMNS)
+        return self._outcome(spark, "quarantine").select(*csv_drops.BAD_COLUMNS)
 
 
 def ingest_drops(lines: DataFrame, out_root: str) -> IngestedDrops:
-    """Parse drop lines; store good rows as a raw-log table and bad lines in quarantine.
+    """Parse drop lines once; store good rows as a raw-log table and bad lines in quarantine.
 
-    The classified lines are checkpointed once to the shared folder, so the
-    parse runs once and both tables are written from the stored result.
+    One write partitioned by outcome produces both tables: ``outcome=good``
+    holds the parsed rows (the line text is dropped) and
+    ``outcome=quarantine`` the untouched lines with their reason.
     """
-    classified = csv_drops.classify_lines(lines).checkpoint()
-    sink_parquet(csv_drops.good_rows(classified), f"{out_root}/good")
-    sink_parquet(csv_drops.bad_lines(classified), f"{out_root}/quarantine")
+    classified = csv_drops.classify_lines(lines)
+    good = F.col("reason").isNull()
+    stored = classified.select(
+        "file_name",
+        "line_no",
+        F.when(~good, F.col("line")).alias("line"),
+        "reason",
+        *RAW_COLUMNS,
+        F.when(good, F.lit("good")).otherwise(F.lit("quarantine")).alias("outcome"),
+    )
+    stored.write.mode("overwrite").partitionBy("outcome").parquet(out_root)
     return IngestedDrops(out_root)
 
 

@@ -8,18 +8,18 @@ from clicklake.operators import lake, learning
 from clicklake.sources.tables import raw_events
 
 
-def _merged(spark: SparkSession, root: str) -> DataFrame:
-    return lake.merged_events(raw_events(spark, root))
+def _merged(spark: SparkSession, root: str, price: bool = True, labels: bool = True) -> DataFrame:
+    return lake.merged_events(raw_events(spark, root), price=price, labels=labels)
 
 
 def session_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Open sessions scored with the probability that they end in a purchase."""
-    return learning.purchase_propensity(_merged(spark, root)).scores
+    return learning.purchase_propensity(_merged(spark, root, labels=False)).scores
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Ten unseen products per user from implicit-feedback factors."""
-    return learning.recommend_products(_merged(spark, root))
+    return learning.recommend_products(_merged(spark, root, price=False, labels=False))
 
 
 def product_price_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -29,9 +29,9 @@ def product_price_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_category_view_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next seven days of views per category path."""
-    return learning.forecast_views(learning.daily_category_views(_merged(spark, root)))
+    return learning.forecast_views(learning.daily_category_views(_merged(spark, root, price=False)))
 
 
 def user_purchase_intent_segments(spark: SparkSession, root: str) -> DataFrame:
     """Users in five learned behaviour segments, with their features."""
-    return learning.intent_segments(_merged(spark, root))
+    return learning.intent_segments(_merged(spark, root, labels=False))
