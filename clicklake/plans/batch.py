@@ -18,7 +18,6 @@ from clicklake.operators import lake
 from clicklake.operators import quality as q
 from clicklake.operators.summary import SUMMARY_KEYS, daily_summary_exact, to_double
 from clicklake.plans.lake_sql import CALENDAR_SQL, DEFAULT_BRAND_SQL, EVENTS_SQL, PRODUCTS_SQL, USERS_SQL, summary_sql
-from clicklake.plans.quality import configured_checks
 from clicklake.session import work_dir
 from clicklake.sources.files import (
     is_committed,
@@ -30,7 +29,7 @@ from clicklake.sources.files import (
     sink_parquet,
     sink_parquet_partitioned,
 )
-from clicklake.sources.tables import RAW_COLUMNS, raw_events, report_target, report_targets
+from clicklake.sources.tables import RAW_COLUMNS, configured_checks, raw_events, report_target, report_targets
 
 LAKE_TABLES = ("product", "event", "user")
 

@@ -8,35 +8,18 @@ from pyspark.sql import functions as F
 from clicklake.functions import event_date, price_decimal
 from clicklake.operators import lake
 from clicklake.operators import quality as q
-from clicklake.operators.summary import daily_summary
+from clicklake.plans import batch
 from clicklake.plans.lake_sql import (
     EVENT_DATE_SQL,
     EVENTS_SQL,
     PRICE_DECIMAL_SQL,
     PRODUCTS_SQL,
     USERS_SQL,
-    summary_sql,
     DEFAULT_BRAND_SQL,
+    summary_sql,
 )
-from clicklake.sources.tables import RAW_COLUMNS, check_keys, default_brand, raw_events
-
-
-def _lake_tables(raw: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "product": lake.product_table(raw),
-        "event": lake.event_table(raw),
-        "user": lake.user_session_table(raw),
-    }
-
-
-def configured_checks(spark: SparkSession, root: str) -> list[tuple[str, str, list[str]]]:
-    """(check_name, table_name, key_columns) of the check_keys settings table.
-
-    The settings table holds a handful of rows and does not grow; the checks
-    it names become one aggregation each.
-    """
-    rows = check_keys(spark, root).orderBy("check_name").collect()
-    return [(r["check_name"], r["table_name"], list(r["key_columns"])) for r in rows]
+from clicklake.session import work_dir
+from clicklake.sources.tables import RAW_COLUMNS, configured_checks, raw_events
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
@@ -58,16 +41,28 @@ def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return q.approx_column_profile(raw_events(spark, root))
 
 
+def _stored_lake(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The lake tables written once to a fresh work folder and read back.
+
+    A table checked on several keys is then deduplicated once, not once per
+    check.
+    """
+    out_root = work_dir(spark, "checked-lake")
+    batch.write_lake(raw_events(spark, root), out_root)
+    return batch.stored_lake(spark, out_root)
+
+
 def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
-    tables = _lake_tables(raw_events(spark, root))
+    """Rows of each stored lake table, passing when there is at least one."""
+    tables = _stored_lake(spark, root)
     return q.table_shape(tables).select(
         "table_name", F.col("row_count").alias("observed"), (F.col("row_count") > 0).alias("passed")
     )
 
 
 def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
-    """Repeated key values per configured check of the product, event and user tables."""
-    tables = _lake_tables(raw_events(spark, root))
+    """Repeated key values per configured check of the stored product, event and user tables."""
+    tables = _stored_lake(spark, root)
     checks = [c for c in configured_checks(spark, root) if c[1] in tables]
     frames = [q.unique_key_check(name, table, tables[table], keys) for name, table, keys in checks]
     out = frames[0]
@@ -77,12 +72,8 @@ def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
-    """All configured checks on the lake tables and the brand summary, as rows."""
-    raw = raw_events(spark, root)
-    tables = _lake_tables(raw)
-    brand = brand if brand is not None else default_brand(spark, root)
-    tables["summary"] = daily_summary(tables["product"], tables["event"], brand)
-    return q.quality_report(tables, configured_checks(spark, root))
+    """All configured checks on the stored lake and the saved brand summary, as rows."""
+    return batch.run_brand_report(spark, root, brand=brand).checks
 
 
 def null_rate_by_day(spark: SparkSession, root: str) -> DataFrame:

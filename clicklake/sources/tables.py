@@ -79,3 +79,13 @@ def default_brand(spark: SparkSession, root: str) -> str:
     if field != "brand":
         raise ValueError(f"the default report filters on {field!r}, not brand")
     return value
+
+
+def configured_checks(spark: SparkSession, root: str) -> list[tuple[str, str, list[str]]]:
+    """(check_name, table_name, key_columns) of the check_keys settings table.
+
+    The settings table holds a handful of rows and does not grow; each check
+    it names becomes one aggregation.
+    """
+    rows = check_keys(spark, root).orderBy("check_name").collect()
+    return [(r["check_name"], r["table_name"], list(r["key_columns"])) for r in rows]
