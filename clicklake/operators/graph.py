@@ -10,19 +10,24 @@ the number of distinct views, and pass values product -> session -> product.
   reached); a session takes the minimum label of its products and hands it
   back to them; labels then jump to their label's label. The loop ends when
   no label changes, at which point every component carries its minimum id.
+  Memberships are stored partitioned by session, so the per-session step
+  needs no shuffle.
 * Rank: the stationary walk ``rank(a) = (1-d)/N + d * sum_b rank(b) w(a,b)/W(b)``
   with ``w(a,b)`` the sessions shared by a and b. Summing per session first,
   ``sum_b rank(b) w(a,b)/W(b) = sum_{s ∋ a} (S_s - rank(a)/W(a))`` where
   ``S_s`` is the sum of ``rank(b)/W(b)`` over the session's products and
   ``W(b) = sum_{s ∋ b} (k_s - 1)``. Each iteration is two aggregations.
 
-Every iteration is checkpointed to the shared checkpoint folder, so lineage
-stays short and a lost executor recomputes one iteration, not all of them.
+Every iteration's per-product values are checkpointed to the shared
+checkpoint folder, so lineage stays short and a lost executor recomputes one
+iteration, not all of them. The memberships themselves are kept partitioned
+by session for the whole loop.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
@@ -39,16 +44,46 @@ def view_memberships(raw: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+# Per-product values (labels, ranks) are broadcast to the memberships only
+# when the exact number of products shows they fit; beyond it they are
+# joined by shuffle.
+BROADCAST_PRODUCT_LIMIT = 2_000_000
+
+
+def _by_session(edges: DataFrame) -> DataFrame:
+    """Memberships hash-partitioned by session and kept, so per-session work needs no shuffle.
+
+    The partition count is explicit so adaptive execution leaves the hash
+    partitioning intact, and the persisted relation reports it to later
+    plans; a lost block is recomputed from the memberships' lineage.
+    """
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = edges.repartition(n, "session").persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
+
+
+def _to_edges(values: DataFrame, small: bool) -> DataFrame:
+    return F.broadcast(values) if small else values
+
+
+def connected_components(edges: DataFrame, max_iterations: int = 100, product_limit: int = BROADCAST_PRODUCT_LIMIT) -> DataFrame:
     """product, component_id (smallest product id reachable), component_size.
 
-    ``edges`` are distinct (session, product) memberships.
+    ``edges`` are distinct (session, product) memberships. Each iteration
+    takes a session minimum on the session-partitioned memberships (no
+    shuffle), offers it to the session's products (one shuffle by product,
+    combined map-side), then lets every label jump to its label's label.
     """
-    edges = edges.checkpoint()
+    edges = _by_session(edges)
     labels = edges.select("product").distinct().withColumn("label", F.col("product")).checkpoint()
+    small = labels.count() <= product_limit
     for _ in range(max_iterations):
-        session_min = edges.join(labels, "product").groupBy("session").agg(F.min("label").alias("slabel"))
-        offered = edges.join(session_min, "session").groupBy("product").agg(F.min("slabel").alias("offer"))
+        labelled = edges.join(_to_edges(labels, small), "product")
+        session_min = F.min("label").over(Window.partitionBy("session"))
+        offered = labelled.select("product", session_min.alias("offer")).groupBy("product").agg(
+            F.min("offer").alias("offer")
+        )
         stepped = labels.join(offered, "product", "left").select(
             "product", F.least("label", F.coalesce("offer", "label")).alias("label")
         )
@@ -67,34 +102,45 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
             break
     else:
         raise RuntimeError(f"components did not settle in {max_iterations} iterations")
+    edges.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(
         "product", F.col("label").alias("component_id"), "component_size"
     )
 
 
-def coview_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1e-7, max_iterations: int = 300) -> DataFrame:
+def coview_rank(
+    edges: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = 5e-6,
+    max_iterations: int = 300,
+    product_limit: int = BROADCAST_PRODUCT_LIMIT,
+) -> DataFrame:
     """product, rank: the stationary co-view walk score of every linked product.
 
     Iterates until no rank changes by more than ``tolerance`` relative to
-    itself; ranks are positive and sum to 1.
+    itself (the remaining error is a small multiple of that); ranks are
+    positive and sum to 1. Each iteration sums per session with a window on
+    the session-partitioned memberships and shuffles once, by product.
     """
     sizes = edges.groupBy("session").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
-    linked = edges.join(sizes, "session").checkpoint()
+    linked = _by_session(edges.join(sizes, "session").select("session", "product", "k"))
     weights = linked.groupBy("product").agg(F.sum(F.col("k") - 1).alias("w")).checkpoint()
     n = weights.count()
     if n == 0:
+        linked.unpersist()
         return weights.select("product", F.lit(0.0).alias("rank")).limit(0)
+    small = n <= product_limit
     base = (1.0 - damping) / n
     ranks = weights.select("product", "w", F.lit(1.0 / n).alias("rank")).checkpoint()
     for _ in range(max_iterations):
         share = ranks.select("product", (F.col("rank") / F.col("w")).alias("x"))
-        per_edge = linked.select("session", "product").join(share, "product")
-        session_sum = per_edge.groupBy("session").agg(F.sum("x").alias("s"))
+        per_edge = linked.select("session", "product").join(_to_edges(share, small), "product")
+        session_sum = F.sum("x").over(Window.partitionBy("session"))
         inflow = (
-            per_edge.join(session_sum, "session")
+            per_edge.select("product", (session_sum - F.col("x")).alias("v"))
             .groupBy("product")
-            .agg(F.sum(F.col("s") - F.col("x")).alias("inflow"))
+            .agg(F.sum("v").alias("inflow"))
         )
         new = (
             ranks.join(inflow, "product", "left")
@@ -107,6 +153,7 @@ def coview_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = 1
             break
     else:
         raise RuntimeError(f"rank did not converge in {max_iterations} iterations")
+    linked.unpersist()
     return ranks.select("product", "rank")
 
 
