@@ -74,3 +74,25 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     """The first ``k`` rows of each group by ``order``, numbered 1 to k."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)
+
+
+def number_in_order(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Every row with its 1-based place in a total order, numbered without one big task.
+
+    The rows are range-partitioned and sorted by ``order`` and checkpointed,
+    which fixes each partition's rows and their order. A row's place is the
+    number of rows in earlier partitions plus its place inside its own
+    partition; the per-partition counts are one row per partition, so only
+    they meet in one place.
+    """
+    ordered = df.orderBy(*order).checkpoint()
+    tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id())
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset")
+    )
+    inside = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
+    numbered = tagged.join(F.broadcast(offsets), "_part").select(
+        (F.col("_offset") + inside + 1).alias(name), *df.columns
+    )
+    return numbered

@@ -20,11 +20,12 @@ Sums are exact decimals and turn into doubles only at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicklake.functions import category_levels, exact
 from clicklake.operators.lake import event_calendar
+from clicklake.operators.relational import number_in_order
 
 SUMMARY_KEYS = ["year", "month", "day", "event_type", "brand", "category_micro"]
 
@@ -178,8 +179,8 @@ def summary_reports(summary: DataFrame, event_type: str = "view") -> DataFrame:
 def top_summary_rows(summary: DataFrame, event_type: str = "view") -> DataFrame:
     """Summary rows of one event type with their 1-based place by total_sum.
 
-    The input is one brand's summary, at most (days x micro categories) rows
-    per event type, so numbering them in one ordered window is bounded.
+    Ties are broken by year, month, day and micro category, NULLs last, so
+    the places are a total order numbered 1 to n without gaps.
     """
     order = [
         F.desc_nulls_last("total_sum"),
@@ -188,9 +189,5 @@ def top_summary_rows(summary: DataFrame, event_type: str = "view") -> DataFrame:
         F.asc_nulls_last("day"),
         F.asc_nulls_last("category_micro"),
     ]
-    rows = _of_type(summary, event_type)
-    return rows.select(
-        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"),
-        *SUMMARY_KEYS,
-        "total_sum",
-    ).orderBy("position")
+    rows = _of_type(summary, event_type).select(*SUMMARY_KEYS, "total_sum")
+    return number_in_order(rows, order).orderBy("position")
