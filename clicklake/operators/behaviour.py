@@ -17,7 +17,6 @@ from clicklake.operators.relational import top_k_per_group
 
 FUNNEL_TYPES = ("view", "cart", "purchase")
 PIVOT_TYPES = {"view": "views", "cart": "carts", "remove_from_cart": "removals", "purchase": "purchases"}
-VISIT_GAP_SECONDS = 30 * 60
 
 
 def _is(event_type: str) -> Column:

@@ -29,15 +29,6 @@ from clicklake.functions import (
 PRODUCT_COLUMNS = ["product_id", "category_id", "category_code", "brand", "price"]
 EVENT_COLUMNS = ["event_time", "event_type", "product_id", "user_session"]
 USER_COLUMNS = ["user_session", "user_id"]
-CATEGORY_COLUMNS = [
-    "brand",
-    "category_major",
-    "category_middle",
-    "category_micro",
-    "category_id",
-    "product_id",
-    "price",
-]
 CALENDAR_COLUMNS = ["event_time", "year", "month", "day", "event_type", "product_id", "user_session"]
 # Columns that identify one logged event; rows equal in them are repeats.
 EVENT_IDENTITY = ["event_time", "event_type", "product_id", "user_id", "user_session"]

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder and recommended settings.
+"""Session-level helpers: the shared work folder.
 
 Jobs that store tables or cut lineage write under the folder the cluster
 names in ``spark.checkpoint.dir``; that folder is shared by all executors.
@@ -11,15 +11,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit the jobs in this package at any scale; the caller owns
-# the session and decides whether to apply them.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-}
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.

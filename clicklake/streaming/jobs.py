@@ -31,6 +31,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from clicklake.functions import event_date, event_timestamp, price_decimal
 from clicklake.operators.lake import EVENT_IDENTITY
+from clicklake.operators.visits import GAP_SECONDS
 from clicklake.sources import csv_drops
 from clicklake.sources.tables import RAW_COLUMNS
 
@@ -154,7 +155,6 @@ def brand_daily_totals(spark: SparkSession, source: str, out_root: str, files_pe
     return current.select("event_date", "brand", "event_type", "n", F.col("price_total").cast("double").alias("price_total"))
 
 
-VISIT_GAP_SECONDS = 30 * 60
 VISIT_STATE = StructType(
     [
         StructField("starts", ArrayType(LongType())),
@@ -174,7 +174,7 @@ VISIT_UPDATES = StructType(
 )
 
 
-def merge_into_visits(visits: list[tuple], times: list[int], sessions: list, gap: int = VISIT_GAP_SECONDS) -> tuple[list[tuple], list[tuple]]:
+def merge_into_visits(visits: list[tuple], times: list[int], sessions: list, gap: int = GAP_SECONDS) -> tuple[list[tuple], list[tuple]]:
     """Fold new event times into a user's visits; returns (all visits, changed visits).
 
     A visit is (start, end, n_events, frozenset of sessions). Visits are kept
