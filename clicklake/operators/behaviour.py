@@ -73,6 +73,33 @@ def price_history(events: DataFrame) -> DataFrame:
     return daily.withColumn("prev_avg_price", prev).withColumn("change", F.col("avg_price") - F.col("prev_avg_price"))
 
 
+def price_versions(events: DataFrame) -> DataFrame:
+    """Every distinct listed price of each product, when it was first and last seen, in order.
+
+    A product's rows in the product table are its price versions; this
+    dates them. Versions are numbered per product by first sighting (ties by
+    price). The window per product spans only that product's distinct
+    prices.
+    """
+    rows = events.where(F.col("product_id").isNotNull() & F.col("price").isNotNull()).withColumn(
+        "ts", event_timestamp("event_time")
+    )
+    per_price = rows.groupBy("product_id", "price").agg(
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    order = Window.partitionBy("product_id").orderBy(F.asc_nulls_last("first_seen"), F.asc("price"))
+    return per_price.select(
+        "product_id",
+        F.row_number().over(order).cast("int").alias("version"),
+        F.col("price").cast("double").alias("price"),
+        "first_seen",
+        "last_seen",
+        "events",
+    )
+
+
 def true_revenue_daily_exact(events: DataFrame) -> DataFrame:
     """Purchases and exact revenue per (event_date, brand) of dated purchases."""
     rows = dated(events).where(_is("purchase") & F.col("event_date").isNotNull())

@@ -104,6 +104,30 @@ def daily_summary(products: DataFrame, events: DataFrame, brand: str | None = No
     return to_double(out.select(*SUMMARY_KEYS, "total_sum"), "total_sum")
 
 
+def weekly_totals(summary: DataFrame) -> DataFrame:
+    """Summary totals rolled up to ISO weeks per event type, brand and micro category.
+
+    The ISO week-year is the year of the week's Thursday, so the first days
+    of January can belong to the previous year's last week. Rows without a
+    date form their own group. ``days`` counts the dates with rows.
+    """
+    d = F.make_date("year", "month", "day")
+    thursday = F.date_add(d, F.lit(3) - F.weekday(d))
+    dated = summary.select(
+        F.year(thursday).cast("int").alias("iso_year"),
+        F.weekofyear(d).cast("int").alias("iso_week"),
+        d.alias("date"),
+        "event_type",
+        "brand",
+        "category_micro",
+        "total_sum",
+    )
+    return dated.groupBy("iso_year", "iso_week", "event_type", "brand", "category_micro").agg(
+        F.count_distinct("date").alias("days"),
+        F.sum(exact("total_sum")).cast("double").alias("total_sum"),
+    )
+
+
 def _of_type(summary: DataFrame, event_type: str) -> DataFrame:
     return summary.where(F.col("event_type") == F.lit(event_type))
 

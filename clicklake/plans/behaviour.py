@@ -31,6 +31,11 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     return b.price_history(_merged(spark, root, labels=False))
 
 
+def product_price_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's distinct listed prices in the order they appeared."""
+    return b.price_versions(_merged(spark, root, labels=False))
+
+
 def true_brand_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
     return b.true_revenue_daily(_merged(spark, root))
 
@@ -123,6 +128,14 @@ SELECT *, avg_price - prev_avg_price AS change FROM (
 ) x
 """
 
+PRODUCT_PRICE_VERSIONS_SQL = f"""
+SELECT product_id,
+       CAST(row_number() OVER (PARTITION BY product_id ORDER BY first_seen ASC NULLS LAST, price ASC) AS INT) AS version,
+       CAST(price AS DOUBLE) AS price, first_seen, last_seen, events
+FROM (SELECT product_id, price, min(ts) AS first_seen, max(ts) AS last_seen, count(*) AS events
+      FROM {_M} m WHERE product_id IS NOT NULL AND price IS NOT NULL GROUP BY product_id, price) p
+"""
+
 TRUE_BRAND_REVENUE_DAILY_SQL = f"""
 SELECT event_date, brand, count(*) AS purchases, CAST(sum(price) AS DOUBLE) AS revenue
 FROM {_M} m WHERE event_type = 'purchase' AND event_date IS NOT NULL GROUP BY event_date, brand

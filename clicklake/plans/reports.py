@@ -55,6 +55,11 @@ def top_view_summary_rows(spark: SparkSession, root: str, brand: str | None = No
     return ops.top_summary_rows(brand_daily_summary(spark, root, brand), event_type)
 
 
+def brand_weekly_summary(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    """One brand's summary totals per ISO week, event type and micro category."""
+    return ops.weekly_totals(brand_daily_summary(spark, root, brand))
+
+
 BRAND_DAILY_SUMMARY_SQL = summary_sql(f"brand = {DEFAULT_BRAND_SQL}")
 
 ALL_BRANDS_DAILY_SUMMARY_SQL = summary_sql()
@@ -95,3 +100,10 @@ SELECT CAST(row_number() OVER (ORDER BY total_sum DESC NULLS LAST, year ASC NULL
        year, month, day, event_type, brand, category_micro, total_sum
 FROM {_VIEW_ROWS} v
 """
+
+BRAND_WEEKLY_SUMMARY_SQL = f"""
+SELECT CAST(isoyear(d) AS INT) AS iso_year, CAST(week(d) AS INT) AS iso_week, event_type, brand, category_micro,
+       count(DISTINCT d) AS days, CAST(sum(CAST(total_sum AS DECIMAL(28,8))) AS DOUBLE) AS total_sum
+FROM (SELECT *, make_date(year, month, day) AS d FROM ({BRAND_DAILY_SUMMARY_SQL}) s) x
+GROUP BY ALL
+"""

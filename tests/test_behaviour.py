@@ -22,6 +22,7 @@ NAMES = [
     "user_gap_sessions",
     "product_view_to_purchase_rate",
     "brand_view_share_daily",
+    "product_price_versions",
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (reports.category_share, reports.CATEGORY_SHARE_SQL),
     (reports.category_daily_stddev, reports.CATEGORY_DAILY_STDDEV_SQL),
     (reports.top_view_summary_rows, reports.TOP_VIEW_SUMMARY_ROWS_SQL),
+    (reports.brand_weekly_summary, reports.BRAND_WEEKLY_SUMMARY_SQL),
 ]
 
 
