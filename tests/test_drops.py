@@ -116,3 +116,18 @@ def test_refresh_summary_after_merge(spark, mid_root, expected):
     got = rows_of_spark(drops.refresh_summary_after_merge(spark, mid_root))
     assert_same_rows(got, rows_of_duck(con, summary_sql()))
     assert any(r[1] == 12 for r in got)
+
+
+def test_merge_rewrites_only_touched_date_partitions(spark, mid_root, tmp_path):
+    from clicklake.operators import lake
+    from clicklake.sources.tables import log_lines, raw_events
+
+    path = str(tmp_path / "event")
+    drops.store_dated_events(lake.event_table(raw_events(spark, mid_root)), path)
+    before = {p.relative_to(tmp_path): p.stat().st_mtime_ns for p in (tmp_path / "event").rglob("*.parquet")}
+    ingested = drops.ingest_drops(log_lines(spark, mid_root), str(tmp_path / "drops"))
+    assert drops.merge_events(spark, path, drops.drop_rows_as_raw(ingested.good(spark))) > 0
+    after = {p.relative_to(tmp_path): p.stat().st_mtime_ns for p in (tmp_path / "event").rglob("*.parquet")}
+    touched = {str(p.parent) for p in after if p not in before or after[p] != before[p]}
+    untouched = [p for p in before if str(p.parent) not in touched]
+    assert untouched and all(after.get(p) == before[p] for p in untouched)
