@@ -48,7 +48,9 @@ def test_price_quantiles_are_ranked_prices(spark, mid_root):
         for q, v in zip((0.5, 0.9, 0.99), got[c]):
             lo = prices.index(v) + 1
             hi = n - prices[::-1].index(v)
-            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1, (c, q, v)
+            # Ranks are whole numbers, so a rank within one of q * n is the closest a value can be.
+            tol = max(0.01 * n, 1.0)
+            assert lo - tol <= q * n <= hi + tol, (c, q, v)
 
 
 def test_heavy_hitters(spark, mid_root):
