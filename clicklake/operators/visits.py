@@ -12,8 +12,9 @@ is never handled as one group. It is cut into fixed time buckets per user:
 4. every event joins its bucket's summary and learns its visit's start.
 
 Steps 1 and 4 scale with events but are split by bucket; steps 2 and 3 work
-on one row per user and bucket. Visits are then an aggregation keyed by
-(user, visit start).
+on one row per user and bucket. The tagged events of step 1 are checkpointed
+once, since both the bucket summaries and step 4 read them. Visits are then
+an aggregation keyed by (user, visit start).
 """
 
 from __future__ import annotations
@@ -41,8 +42,10 @@ def visit_starts(events: DataFrame, gap: int = GAP_SECONDS, bucket: int = BUCKET
     in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
     prev_t = F.lag("t").over(in_bucket)
     inner_start = F.when(prev_t.isNotNull() & (F.col("t") - prev_t > gap), F.col("t"))
-    rows = rows.withColumn("inner_start", inner_start).withColumn(
-        "inner_start_so_far", F.max("inner_start").over(in_bucket)
+    rows = (
+        rows.withColumn("inner_start", inner_start)
+        .withColumn("inner_start_so_far", F.max("inner_start").over(in_bucket))
+        .checkpoint()
     )
     buckets = rows.groupBy("user_id", "bucket").agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("inner_start").alias("last_inner_start")
