@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -114,16 +114,40 @@ def read_dated_events(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path).select(*lake.EVENT_COLUMNS)
 
 
+# The dates a merge touches are turned into a partition filter when a count
+# shows there are at most this many; beyond it the whole table is compared.
+DATE_FILTER_LIMIT = 10_000
+
+
+def _dates_filter(dates: DataFrame) -> Column | None:
+    """A partition filter matching exactly the given (year, month, day) rows, or None if too many."""
+    if dates.count() > DATE_FILTER_LIMIT:
+        return None
+    cond = None
+    for row in dates.collect():
+        one = None
+        for c in _DATE_PARTS:
+            part = F.col(c).eqNullSafe(F.lit(row[c]))
+            one = part if one is None else one & part
+        cond = one if cond is None else cond | one
+    return cond if cond is not None else F.lit(False)
+
+
 def merge_events(spark: SparkSession, table_path: str, incoming: DataFrame) -> int:
     """Upsert incoming raw rows into a date-partitioned event table.
 
-    Only event tuples not yet stored count as new; the date partitions that
-    receive them are rebuilt as stored rows plus new rows and replaced with
-    dynamic partition overwrite. Returns the number of new events; 0 means
-    nothing was written.
+    Only the partitions of the dates the incoming rows carry are read: the
+    dates become a partition filter, so a daily merge scans a few days of the
+    lake, not all of it. Event tuples not yet stored count as new; the date
+    partitions that receive them are rebuilt as stored rows plus new rows and
+    replaced with dynamic partition overwrite. Returns the number of new
+    events; 0 means nothing was written.
     """
+    fresh = lake.event_calendar(lake.event_table(incoming)).checkpoint()
     stored = scan_parquet(spark, table_path)
-    fresh = lake.event_calendar(lake.event_table(incoming))
+    dates = _dates_filter(fresh.select(*_DATE_PARTS).distinct())
+    if dates is not None:
+        stored = stored.where(dates)
     keys = lake.EVENT_COLUMNS
     null_safe = [stored[c].eqNullSafe(fresh[c]) for c in keys]
     cond = null_safe[0]

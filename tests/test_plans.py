@@ -50,3 +50,17 @@ def test_partition_filters_prune_folders(spark, small_root):
     assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
     brand = batch.brand_partitioned_products(spark, small_root)
     assert "PartitionFilters: [isnotnull(brand" in plan_of(brand)
+
+
+def test_merge_reads_only_the_incoming_dates(spark, small_root, tmp_path):
+    from clicklake.operators import lake
+    from clicklake.plans import drops
+    from clicklake.sources.tables import log_lines
+
+    path = str(tmp_path / "event")
+    drops.store_dated_events(lake.event_table(raw_events(spark, small_root)), path)
+    ingested = drops.ingest_drops(log_lines(spark, small_root), str(tmp_path / "drops"))
+    fresh = lake.event_calendar(lake.event_table(drops.drop_rows_as_raw(ingested.good(spark))))
+    cond = drops._dates_filter(fresh.select("year", "month", "day").distinct())
+    plan = plan_of(spark.read.parquet(path).where(cond))
+    assert "PartitionFilters: [" in plan and "(month#" in plan
