@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from clicklake.functions import event_date, event_timestamp, utc_hour, utc_weekday
+from clicklake.operators.relational import number_in_order
 
 SEED = 17
 
@@ -136,15 +137,14 @@ INTERACTION_WEIGHTS = {"view": 1.0, "cart": 3.0, "purchase": 5.0}
 def dense_ids(values: DataFrame, column: str, index: str) -> DataFrame:
     """A dense 0-based integer index for each distinct value of ``column``.
 
-    Spark ML's factor models need integer ids; the index is assigned per
-    partition after counting partitions, without gathering the values. The
-    order of rows after a shuffle can differ between runs, so the mapping is
-    checkpointed once and every later use reads the same ids.
+    Spark ML's factor models need integer ids. The distinct values are
+    numbered in sorted order by partition offsets (no single task sees them
+    all), and the numbering is checkpointed, so every later use reads the
+    same ids.
     """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    schema = StructType([StructField(column, StringType()), StructField(index, LongType())])
-    return indexed.toDF(schema).select(column, F.col(index).cast("int").alias(index)).checkpoint()
+    numbered = number_in_order(distinct, [F.asc(column)], "_position")
+    return numbered.select(column, (F.col("_position") - 1).cast("int").alias(index)).checkpoint()
 
 
 def recommend_products(events: DataFrame, k: int = 10, rank: int = 16, iterations: int = 10) -> DataFrame:
