@@ -34,6 +34,7 @@ def _money(amount: Column) -> Column:
 
 
 def dated(events: DataFrame) -> DataFrame:
+    """The rows with their event date (dashed date before the first space, else NULL)."""
     return events.withColumn("event_date", event_date("event_time"))
 
 
@@ -109,6 +110,7 @@ def true_revenue_daily_exact(events: DataFrame) -> DataFrame:
 
 
 def true_revenue_daily(events: DataFrame) -> DataFrame:
+    """Purchases and revenue per (event_date, brand), each purchase once at its own price."""
     out = true_revenue_daily_exact(events)
     return out.select("event_date", "brand", "purchases", _money(F.col("revenue")).alias("revenue"))
 

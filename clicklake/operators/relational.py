@@ -19,10 +19,12 @@ def project_columns(df: DataFrame, mapping: dict[str, str] | list[str]) -> DataF
 
 
 def filter_not_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where the column is set."""
     return df.where(F.col(column).isNotNull())
 
 
 def filter_is_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows where the column is missing."""
     return df.where(F.col(column).isNull())
 
 

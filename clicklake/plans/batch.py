@@ -47,6 +47,7 @@ SUMMARY_SCHEMA = StructType(
 
 
 def lake_builders(raw: DataFrame) -> dict[str, DataFrame]:
+    """The product, event and user tables built from the raw log, by name."""
     return {
         "product": lake.product_table(raw),
         "event": lake.event_table(raw),
@@ -55,6 +56,7 @@ def lake_builders(raw: DataFrame) -> dict[str, DataFrame]:
 
 
 def table_folder(out_root: str, table: str) -> str:
+    """The folder of one stored table under an output root."""
     return f"{out_root.rstrip('/')}/{table}"
 
 

@@ -23,11 +23,13 @@ def _merged(spark: SparkSession, root: str, price: bool = True, labels: bool = T
 
 
 def brand_top_products_daily(spark: SparkSession, root: str, brand: str | None = None) -> DataFrame:
+    """Per day, one brand's ten products with the highest purchase revenue at the price paid."""
     brand = brand if brand is not None else default_brand(spark, root)
     return b.top_products_daily(_merged(spark, root), brand)
 
 
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily price range per product and the change of its mean from its previous day with data."""
     return b.price_history(_merged(spark, root, labels=False))
 
 
@@ -37,56 +39,69 @@ def product_price_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def true_brand_revenue_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and revenue per day and brand, each purchase once at its own price."""
     return b.true_revenue_daily(_merged(spark, root))
 
 
 def purchase_total_inflation(spark: SparkSession, root: str) -> DataFrame:
+    """Summary purchase totals against true revenue per day and brand, and their ratio."""
     raw = raw_events(spark, root)
     summary = daily_summary_exact(lake.product_table(raw), lake.event_table(raw))
     return b.purchase_inflation(summary, lake.merged_events(raw))
 
 
 def conversion_funnel_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand, sessions that viewed, carted and bought its products, and the step rates."""
     return b.conversion_funnel(raw_events(spark, root))
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per site session: size, users, products, time span and purchase outcome."""
     return b.session_summary(_merged(spark, root, labels=False))
 
 
 def cart_abandonment_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, sessions that carted something and the share that never purchased."""
     return b.cart_abandonment(raw_events(spark, root))
 
 
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, distinct active users and sessions and the number of events."""
     return b.daily_active_users(_merged(spark, root, price=False, labels=False))
 
 
 def hourly_traffic_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Events, users and purchases per UTC weekday and hour."""
     return b.hourly_traffic(_merged(spark, root, price=False, labels=False))
 
 
 def brand_event_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One row per brand with its view, cart, removal and purchase counts side by side."""
     return b.brand_event_pivot(_merged(spark, root, price=False))
 
 
 def category_rollup_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Views and purchase revenue per micro, middle and major category and overall."""
     return b.category_rollup(_merged(spark, root))
 
 
 def repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """Users who purchased on two or more days, with their purchase count and spend."""
     return b.repeat_buyers(_merged(spark, root, labels=False))
 
 
 def brand_rank_within_category(spark: SparkSession, root: str) -> DataFrame:
+    """The five most viewed brands of each category path, with their share of its views."""
     return b.brand_rank_within_category(_merged(spark, root, price=False))
 
 
 def shared_session_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions used by more than one user, with their rows and users."""
     return b.shared_sessions(raw_events(spark, root))
 
 
 def brand_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Brand texts that differ only in case or surrounding blanks."""
     return b.brand_name_variants(raw_events(spark, root))
 
 
@@ -96,10 +111,12 @@ def user_gap_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_view_to_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per viewed product: views, purchases, distinct viewers and buyers, and their ratio."""
     return b.view_to_purchase_rate(_merged(spark, root, price=False, labels=False))
 
 
 def brand_view_share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's share of a day's product views and its rank that day."""
     return b.brand_view_share_daily(_merged(spark, root, price=False))
 
 

@@ -111,6 +111,7 @@ def store_dated_events(events: DataFrame, path: str) -> None:
 
 
 def read_dated_events(spark: SparkSession, path: str) -> DataFrame:
+    """The event table's four columns from a date-partitioned store."""
     return scan_parquet(spark, path).select(*lake.EVENT_COLUMNS)
 
 
@@ -171,6 +172,7 @@ def merge_events(spark: SparkSession, table_path: str, incoming: DataFrame) -> i
 
 
 def drop_rows_as_raw(good: DataFrame) -> DataFrame:
+    """Parsed drop rows as raw log rows (the nine text columns)."""
     return good.select(*RAW_COLUMNS)
 
 
@@ -185,6 +187,7 @@ def merge_drops_into_lake(spark: SparkSession, root: str, out_root: str | None =
 
 
 def refreshed_raw(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """The raw log followed by the drops' good rows, ingested under ``out_root``."""
     drops = ingest_drops(log_lines(spark, root), f"{out_root}/drops")
     return raw_events(spark, root).unionByName(drop_rows_as_raw(drops.good(spark)))
 

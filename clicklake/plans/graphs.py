@@ -10,16 +10,19 @@ from clicklake.sources.tables import raw_events
 
 
 def coview_product_components(spark: SparkSession, root: str) -> DataFrame:
+    """Products grouped into clusters connected by sessions that viewed them together."""
     comps = graph.connected_components(graph.view_memberships(raw_events(spark, root)))
     return comps.select(F.col("product").alias("product_id"), "component_id", "component_size")
 
 
 def coview_product_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Products ranked by a stationary random walk over the weighted co-view graph."""
     ranks = graph.coview_rank(graph.view_memberships(raw_events(spark, root)))
     return ranks.select(F.col("product").alias("product_id"), "rank")
 
 
 def co_purchase_pairs(spark: SparkSession, root: str, min_sessions: int = 2) -> DataFrame:
+    """Product pairs bought in the same sessions, with support and confidence both ways."""
     return graph.co_purchase_pairs(graph.purchase_baskets(raw_events(spark, root)), min_sessions)
 
 

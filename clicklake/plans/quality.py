@@ -23,6 +23,7 @@ from clicklake.sources.tables import RAW_COLUMNS, configured_checks, raw_events
 
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and columns of the raw log and of the product and event tables."""
     raw = raw_events(spark, root)
     return q.table_shape({"raw": raw, "product": lake.product_table(raw), "event": lake.event_table(raw)})
 
@@ -38,6 +39,7 @@ def raw_log_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fast profile of the raw log's columns: exact NULL counts and estimated distinct counts."""
     return q.approx_column_profile(raw_events(spark, root))
 
 

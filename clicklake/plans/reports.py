@@ -32,26 +32,32 @@ def all_brands_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_totals(spark: SparkSession, root: str, brand: str | None = None, event_type: str = "view") -> DataFrame:
+    """Month total per micro category for one brand and event type, largest first."""
     return ops.category_totals(brand_daily_summary(spark, root, brand), event_type)
 
 
 def day_category_totals(spark: SparkSession, root: str, brand: str | None = None, event_type: str = "view") -> DataFrame:
+    """Total per day of month and micro category for one brand and event type, largest first."""
     return ops.day_category_totals(brand_daily_summary(spark, root, brand), event_type)
 
 
 def category_daily_average(spark: SparkSession, root: str, brand: str | None = None, event_type: str = "view") -> DataFrame:
+    """Mean daily total per micro category for one brand and event type."""
     return ops.category_daily_average(brand_daily_summary(spark, root, brand), event_type)
 
 
 def category_share(spark: SparkSession, root: str, brand: str | None = None, event_type: str = "view") -> DataFrame:
+    """Each micro category's share of one brand's total for an event type."""
     return ops.category_share(brand_daily_summary(spark, root, brand), event_type)
 
 
 def category_daily_stddev(spark: SparkSession, root: str, brand: str | None = None, event_type: str = "view") -> DataFrame:
+    """Sample standard deviation of daily totals per micro category."""
     return ops.category_daily_stddev(brand_daily_summary(spark, root, brand), event_type)
 
 
 def top_view_summary_rows(spark: SparkSession, root: str, brand: str | None = None, event_type: str = "view") -> DataFrame:
+    """One brand's summary rows of an event type with their place by total, highest first."""
     return ops.top_summary_rows(brand_daily_summary(spark, root, brand), event_type)
 
 

@@ -52,18 +52,22 @@ def user_session_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Product rows with their category path split into major, middle and micro levels."""
     return lake.product_categories(lake.product_table(raw_events(spark, root)))
 
 
 def event_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Event-table rows with calendar year, month and day of their event date."""
     return lake.event_calendar(lake.event_table(raw_events(spark, root)))
 
 
 def dedup_raw_log(spark: SparkSession, root: str) -> DataFrame:
+    """The raw log without exact repeat rows."""
     return rel.dedup_rows(raw_events(spark, root))
 
 
 def typed_raw_events(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row with typed price and calendar columns beside its text."""
     return lake.typed_raw_events(raw_events(spark, root))
 
 
@@ -101,6 +105,7 @@ def brand_star_join(spark: SparkSession, root: str, brand: str | None = None) ->
 
 
 def rows_missing_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows without a brand, repeats kept, for data-quality follow-up."""
     return rel.filter_is_null(raw_events(spark, root), "brand")
 
 
@@ -129,6 +134,7 @@ def product_keys_left_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_product_brand_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (product_id, brand) pairs of the raw log, NULLs included."""
     return rel.distinct_keys(raw_events(spark, root), "product_id", "brand")
 
 

@@ -28,10 +28,12 @@ DEFAULT_REPORT = "korvana_daily"
 
 
 def table_path(root: str, name: str) -> str:
+    """Where a named table lives under a data folder."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A named Parquet table of a data folder."""
     return spark.read.parquet(table_path(root, name))
 
 
@@ -42,16 +44,19 @@ def raw_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV drop files as (file_name, line_no, line) rows."""
     return read_table(spark, root, "log_lines").select("file_name", "line_no", "line")
 
 
 def report_targets(spark: SparkSession, root: str) -> DataFrame:
+    """The reports to produce: name, product column and value to match."""
     return read_table(spark, root, "report_targets").select(
         "report_name", "target_field", "target_value"
     )
 
 
 def check_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The quality checks to run: name, table, label and key columns."""
     return read_table(spark, root, "check_keys").select(
         "check_name", "table_name", "check_label", "key_columns"
     )
@@ -75,6 +80,7 @@ def report_target(spark: SparkSession, root: str, report_name: str = DEFAULT_REP
 
 
 def default_brand(spark: SparkSession, root: str) -> str:
+    """The brand the flagship report is configured for."""
     field, value = report_target(spark, root)
     if field != "brand":
         raise ValueError(f"the default report filters on {field!r}, not brand")
