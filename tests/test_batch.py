@@ -36,3 +36,29 @@ def test_build_lake_twice_gives_same_tables(spark, small_root, tmp_path):
     first = sorted(batch.build_lake(spark, small_root, out).collect())
     again = sorted(batch.build_lake(spark, small_root, out).collect())
     assert first == again
+
+
+def test_odd_brand_texts_round_trip_through_partitions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from clicklake.operators import lake
+    from clicklake.sources.files import sink_parquet_partitioned
+    from clicklake.sources.tables import raw_events
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    products = lake.product_table(raw_events(spark, root))
+    odd = [
+        r["brand"]
+        for r in products.select("brand").distinct().where(
+            F.col("brand").contains(",") | (F.length("brand") > 60) | (F.col("brand") != F.trim("brand"))
+            | F.col("brand").rlike("[^ -~]") | (F.col("brand") != F.lower("brand"))
+        ).collect()
+    ]
+    assert odd
+    path = str(tmp_path / "by_brand")
+    sink_parquet_partitioned(products, path, ["brand"], spread_by=["product_id"])
+    stored = spark.read.schema(products.schema).parquet(path)
+    for brand in odd:
+        got = sorted(stored.where(F.col("brand") == brand).select(*products.columns).collect(), key=str)
+        want = sorted(products.where(F.col("brand") == brand).collect(), key=str)
+        assert got == want, brand
