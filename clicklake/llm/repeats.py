@@ -12,8 +12,11 @@ multiple of the corpus, so the corpus is parsed first:
   phrase seen before is a repeat as a whole. What remains of repetitive text is
   the dictionary, each phrase's first occurrence.
 * Only dictionary phrases that share a trigger with a different one can hold an
-  equal string. Their suffixes, cut at ``length`` bytes, are sorted in turn, with
-  equal ones in corpus order; all but the first are repeats.
+  equal string. They are parsed once more, into shorter phrases whose trigger is
+  all that their strings have in common.
+* What is open then are the ends of repeated passages. The suffixes there, cut at
+  ``length`` bytes, are sorted with equal ones in corpus order; all but the first
+  are repeats.
 
 Strings are compared by 128-bit rolling hashes.
 """
@@ -33,6 +36,7 @@ from clicklake.operators.relational import number_in_order
 
 LENGTH = 100  # bytes
 TRIGGER = 24  # bytes that a trigger's hash covers
+STEP = 12  # strings in a phrase of the second parse
 SLICE_BYTES = 1_000_000
 PART_BYTES = 4_000_000  # of a longer text that are hashed at a time
 ODD = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)  # bases of the two rolling hashes
@@ -78,12 +82,12 @@ def _least(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def phrases(data: np.ndarray, bounds: np.ndarray, length: int, trigger: int) -> tuple[np.ndarray, ...]:
-    """(first string's start, number of strings, trigger's hash, phrase's hash) of each phrase in ``data``.
+    """(first string's start, trigger's distance, number of strings, trigger's hash, phrase's hash) of each phrase.
 
     ``bounds`` are the texts' ends in ``data``, from 0 on; no string crosses one.
     """
     if len(data) < length:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
     hashes = Hashes(data, ODD[0])
     grams = hashes.of(slice(0, len(data) - trigger + 1), slice(trigger, len(data) + 1))
     width = length - trigger + 1
@@ -104,7 +108,12 @@ def phrases(data: np.ndarray, bounds: np.ndarray, length: int, trigger: int) ->
     count = np.diff(np.r_[first, len(at)])
     first, count = first[whole[first]], count[whole[first]]
     ends = first + count - 1 + length
-    return first, count, grams[at[first]], hashes.of(first, ends) + count.astype(np.uint64)
+    return first, at[first] - first, count, grams[at[first]], hashes.of(first, ends) + count.astype(np.uint64)
+
+
+def packed(start: np.ndarray, ahead: np.ndarray | int, count: np.ndarray | int) -> np.ndarray:
+    """One number for strings that follow each other: the first's start, how far ahead its trigger is, how many."""
+    return start << 16 | ahead << 8 | count
 
 
 def _rows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -129,17 +138,17 @@ def _frame(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
 
 
 def _parsed(texts: DataFrame, length: int, trigger: int) -> DataFrame:
-    """The parse: a row for each phrase, with its place packed as start and number of strings."""
+    """The parse: a row for each phrase, with its place packed."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text", SLICE_BYTES):
             data, bounds = _rows(batch)
             for at, part, ends in _parts(data, bounds, length):
-                first, count, gram, phrase = phrases(part, ends, length, trigger)
+                first, ahead, count, gram, phrase = phrases(part, ends, length, trigger)
                 doc = np.searchsorted(bounds, first + at, "right") - 1
                 yield _frame(
                     trigger=gram.view(np.int64), phrase=phrase.view(np.int64), doc=batch.column("doc").take(pa.array(doc)),
-                    place=(first + at - bounds[doc]) << 8 | count,
+                    place=packed(first + at - bounds[doc], ahead, count),
                 )
 
     return texts.mapInArrow(parse, "trigger long, phrase long, doc long, place long")
@@ -194,52 +203,84 @@ def _later(ordered: DataFrame) -> DataFrame:
             a, b, doc, place = (batch.column(i).to_numpy() for i in range(4))
             same = np.r_[last == (a[0], b[0]), (a[1:] == a[:-1]) & (b[1:] == b[:-1])]
             last = (a[-1], b[-1])
-            yield _frame(doc=doc[same], place=place[same] << 8 | 1)
+            yield _frame(doc=doc[same], place=packed(place[same], 0, 1))
 
     return ordered.mapInArrow(compare, "doc long, place long")
 
 
-def _suffixes(length: int) -> Callable:
-    """Hashes of the strings at the places that ``place`` lists for each text."""
+def _strings(batch: pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The strings that ``places`` lists for each text: bytes, starts in them, places of the triggers, texts, starts there."""
+    data, bounds = _rows(batch)
+    places = batch.column("places")
+    place = places.flatten().to_numpy()
+    count = place & 255
+    doc = np.repeat(np.repeat(np.arange(batch.num_rows), np.diff(places.offsets.to_numpy())), count)
+    start = np.repeat(place >> 16, count)
+    ahead = np.repeat(place >> 8 & 255, count)
+    trigger = start + ahead + bounds[doc]
+    start += np.arange(len(start)) - np.repeat(np.cumsum(count) - count, count)
+    for at, part, _ in _parts(data, bounds, length):
+        here = (start + bounds[doc] >= at) & (start + bounds[doc] < at + PART_BYTES)
+        yield part, (start + bounds[doc])[here] - at, trigger[here] - at, doc[here], start[here]
+
+
+def _reparsed(opened: DataFrame, length: int, trigger: int) -> DataFrame:
+    """The second parse, of the phrases that ``places`` lists for each text."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches, "text", SLICE_BYTES):
+            for part, begin, at, doc, start in _strings(batch, length):
+                step = (at - begin) // STEP
+                new = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (step[1:] != step[:-1])][: len(at)])
+                count = np.diff(np.r_[new, len(at)])
+                begin, at, step = begin[new], at[new], step[new]
+                farthest = np.minimum((step + 1) * STEP - 1, length - trigger)
+                common = Hashes(part, ODD[0]).of(at - step * STEP, at + length - farthest) + step.astype(np.uint64)
+                phrase = Hashes(part, ODD[1]).of(begin, begin + count - 1 + length) + count.astype(np.uint64)
+                yield _frame(
+                    trigger=common.view(np.int64), phrase=phrase.view(np.int64), doc=batch.column("doc").take(pa.array(doc[new])),
+                    place=packed(start[new], at - begin, count),
+                )
+
+    return opened.mapInArrow(parse, "trigger long, phrase long, doc long, place long")
+
+
+def _suffixes(opened: DataFrame, length: int) -> DataFrame:
+    """Hashes of the strings at the places that ``places`` lists for each text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text", SLICE_BYTES):
-            data, bounds = _rows(batch)
-            places = batch.column("places")
-            at = places.flatten().to_numpy()
-            doc = np.repeat(np.arange(batch.num_rows), np.diff(places.offsets.to_numpy()))
-            count = at & 255
-            doc, start = np.repeat(doc, count), np.repeat(at >> 8, count)
-            start = start + np.arange(len(start)) - np.repeat(np.cumsum(count) - count, count)
-            begin = start + bounds[doc]
-            for at, part, _ in _parts(data, bounds, length):
-                here = (begin >= at) & (begin < at + PART_BYTES)
-                inside = begin[here] - at
-                one, two = (Hashes(part, base).of(inside, inside + length).view(np.int64) for base in ODD)
-                yield _frame(a=one, b=two, doc=batch.column("doc").take(pa.array(doc[here])), place=start[here])
-
-    return cut
+            for part, begin, _, doc, start in _strings(batch, length):
+                one, two = (Hashes(part, base).of(begin, begin + length).view(np.int64) for base in ODD)
+                yield _frame(a=one, b=two, doc=batch.column("doc").take(pa.array(doc)), place=start)
+
+    return opened.mapInArrow(cut, "a long, b long, doc long, place long")
 
 
 def repeated_places(texts: DataFrame, length: int = LENGTH, trigger: int = TRIGGER) -> DataFrame:
     """``doc`` and ``places``: where each text has strings that also start earlier.
 
-    ``texts`` has ``doc``, a number that orders the corpus, and ``text``. Each
-    place packs a start and a number of strings, start * 256 + number.
+    ``texts`` has ``doc``, a number that orders the corpus, and ``text``; each
+    place is a ``packed`` one.
     """
-    order = ["trigger", "phrase", "doc", "place"]
-    parse = _parsed(texts, length, trigger).repartition("trigger").sortWithinPartitions(*order)
-    found = stored(_neighbours(parse), "phrases")
-    open_places = found.where(~F.col("seen")).groupBy("doc").agg(F.collect_list("place").alias("places"))
-    suffixes = texts.join(open_places, "doc").mapInArrow(_suffixes(length), "a long, b long, doc long, place long")
-    later = _later(suffixes.repartition("a").sortWithinPartitions("a", "b", "doc", "place"))
-    both = found.where("seen").select("doc", "place").unionByName(later)
-    return both.groupBy("doc").agg(F.collect_list("place").alias("places"))
+
+    def compared(parse: DataFrame) -> DataFrame:
+        return _neighbours(parse.repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc", "place"))
+
+    def opened(found: DataFrame) -> DataFrame:
+        places = found.where(~F.col("seen")).groupBy("doc").agg(F.collect_list("place").alias("places"))
+        return texts.join(places, "doc")
+
+    first = stored(compared(_parsed(texts, length, trigger)), "phrases")
+    second = compared(_reparsed(opened(first), length, trigger))
+    suffixes = _suffixes(opened(second), length).repartition("a").sortWithinPartitions("a", "b", "doc", "place")
+    seen = first.where("seen").unionByName(second.where("seen")).drop("seen").unionByName(_later(suffixes))
+    return seen.groupBy("doc").agg(F.collect_list("place").alias("places"))
 
 
 def removed_spans(places: np.ndarray, length: int) -> np.ndarray:
     """Maximal (start, end) runs of bytes that the strings at ``places`` cover."""
-    start, count = places >> 8, places & 255
+    start, count = places >> 16, places & 255
     order = np.argsort(start)
     start, end = start[order], (start + count - 1 + length)[order]
     reach = np.maximum.accumulate(end)
@@ -292,7 +333,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 ["row", "kept", "spans"],
             )
 
-    # Both joins read one exchange of the texts: they ask for the same columns by the same key.
+    # All joins read one exchange of the texts: they ask for the same columns by the same key.
     texts = texts.where(F.col("doc").isNotNull())
     joined = texts.join(repeated_places(texts, length), "doc", "left").select("row", "text", "places")
     return joined.mapInArrow(cut, f"row {row}, kept binary, spans array<array<bigint>>")
