@@ -6,12 +6,8 @@ session has k*(k-1)/2 edges. The co-view jobs never build those edges: they
 work on the bipartite graph of (session, product) memberships, whose size is
 the number of distinct views, and pass values product -> session -> product.
 
-* Components: each product holds a label (the smallest product id it has
-  reached); a session takes the minimum label of its products and hands it
-  back to them; labels then jump to their label's label. The loop ends when
-  no label changes, at which point every component carries its minimum id.
-  Memberships are stored partitioned by session, so the per-session step
-  needs no shuffle.
+* Components: each product is linked to the smallest product of each of its
+  sessions, and the links are contracted to stars.
 * Rank: the stationary walk ``rank(a) = (1-d)/N + d * sum_b rank(b) w(a,b)/W(b)``
   with ``w(a,b)`` the sessions shared by a and b. Summing per session first,
   ``sum_b rank(b) w(a,b)/W(b) = sum_{s ∋ a} (S_s - rank(a)/W(a))`` where
@@ -30,6 +26,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklake.operators.components import smallest_reachable
+
 DAMPING = 0.85
 
 
@@ -67,46 +65,20 @@ def _to_edges(values: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(values) if small else values
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100, product_limit: int = BROADCAST_PRODUCT_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """product, component_id (smallest product id reachable), component_size.
 
-    ``edges`` are distinct (session, product) memberships. Each iteration
-    takes a session minimum on the session-partitioned memberships (no
-    shuffle), offers it to the session's products (one shuffle by product,
-    combined map-side), then lets every label jump to its label's label.
+    ``edges`` are distinct (session, product) memberships. Linking each
+    session's products to its smallest one connects the same products as all
+    of the session's pairs would.
     """
-    edges = _by_session(edges)
-    labels = edges.select("product").distinct().withColumn("label", F.col("product")).checkpoint()
-    small = labels.count() <= product_limit
-    for _ in range(max_iterations):
-        labelled = edges.join(_to_edges(labels, small), "product")
-        session_min = F.min("label").over(Window.partitionBy("session"))
-        offered = labelled.select("product", session_min.alias("offer")).groupBy("product").agg(
-            F.min("offer").alias("offer")
-        )
-        stepped = labels.join(offered, "product", "left").select(
-            "product", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        hop = stepped.select(F.col("product").alias("via"), F.col("label").alias("via_label"))
-        jumped = stepped.join(hop, F.col("label") == F.col("via"), "left").select(
-            "product", F.least("label", F.coalesce("via_label", "label")).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "product")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_iterations} iterations")
-    edges.unpersist()
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "product", F.col("label").alias("component_id"), "component_size"
-    )
+    edges = edges.checkpoint()
+    first = edges.groupBy("session").agg(F.min("product").alias("first"))
+    roots = smallest_reachable(edges.join(first, "session").select(F.col("product").alias("a"), F.col("first").alias("b")))
+    labels = edges.select("product").distinct().join(roots, F.col("product") == F.col("node"), "left")
+    labels = labels.select("product", F.coalesce("root", "product").alias("component_id"))
+    sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component_id").select("product", "component_id", "component_size")
 
 
 def coview_rank(

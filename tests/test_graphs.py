@@ -1,11 +1,13 @@
 """Graph jobs checked against brute force on the collected memberships."""
 
+import random
 from collections import defaultdict
 
 import duckdb
 import numpy as np
 import pytest
 
+from clicklake.operators.components import smallest_reachable
 from clicklake.plans import graphs
 from clicklake.sources.tables import table_path
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
@@ -48,6 +50,16 @@ def test_components_match_union_find(spark, small_root, memberships):
     assert got == want
 
 
+def test_components_of_a_long_chain(spark):
+    """A shuffled chain of 800 nodes, a star and a self-link."""
+    names = [f"{i:04d}" for i in range(800)]
+    random.Random(3).shuffle(names)
+    pairs = [*zip(names, names[1:]), *[("x5", f"x{i}") for i in range(1, 9)], ("y", "y")]
+    roots = smallest_reachable(spark.createDataFrame(pairs, "a string, b string"))
+    want = {n: "0000" for n in names if n != "0000"} | {f"x{i}": "x1" for i in range(2, 9)}
+    assert {r["node"]: r["root"] for r in roots.collect()} == want
+
+
 def test_rank_solves_the_linear_system(spark, small_root, memberships):
     w = defaultdict(float)
     for products in memberships.values():
