@@ -7,9 +7,14 @@ when they hold the same shingles in the same order, which moved passages
 don't. Documents that share one of several sketches are aligned.
 
 Exact copies are one text from the start. In a group of texts with a common
-sketch each is aligned with the group's first; only texts of groups that this
-leaves in parts are aligned with each other. A group of any size that hangs
-together thus costs a pair for each member and loses no link.
+sketch a few are hubs, and each text is aligned with the hub most like it; only
+in groups that this leaves in parts do texts of different parts meet. A group of
+any size that hangs together thus costs a pair for each member and loses no link.
+
+Before that, outlines rule pairs out for certain: a text's outline has one bit
+for each of 2048 buckets, set where an odd number of its shingles fall. Each
+shingle that only one of two texts has changes one bit, so outlines can't differ
+in more bits than the texts differ in shingles.
 """
 
 from __future__ import annotations
@@ -20,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -31,6 +36,8 @@ WORDS = 5  # in a shingle
 SIMILARITY = 0.8
 SKETCHES = 16
 TAKEN = 4  # shingles in a sketch; texts at the least similarity share one of 16 in 99.9% of cases
+OUTLINE_BITS = 2048
+HUBS = 8  # in a group of texts with a common sketch
 SLICE_BYTES = 4_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -128,6 +135,33 @@ def _sketched(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(sketch, "key binary, sketch long")
 
 
+def _outlined(texts: DataFrame) -> DataFrame:
+    """``key``, ``n`` (shingles) and ``outline`` of each text."""
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_slices(batches, "text", SLICE_BYTES):
+            shingles, ends = labelled_shingles(batch.column("text"))
+            sizes = np.diff(ends)
+            bucket = np.repeat(np.arange(len(sizes)), sizes) * OUTLINE_BITS + (shingles % np.uint64(OUTLINE_BITS)).astype(np.int64)
+            odd = np.bincount(bucket, minlength=len(sizes) * OUTLINE_BITS).astype(np.uint8) & 1
+            bits = np.packbits(odd).view(np.int64)
+            bits = pa.FixedSizeListArray.from_arrays(pa.array(bits), OUTLINE_BITS // 64).cast(pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes), bits], ["key", "n", "outline"])
+
+    return texts.mapInArrow(outline, "key binary, n long, outline array<long>")
+
+
+def _changed() -> Column:
+    """In how many bits the outlines in the struct columns ``one`` and ``two`` differ."""
+    # A sum over plain fields becomes compiled code, which arrays and higher-order functions would not.
+    return sum(F.bit_count(F.col(f"one.w{i}").bitwiseXOR(F.col(f"two.w{i}"))) for i in range(OUTLINE_BITS // 64))
+
+
+def _may_be_similar(least: float) -> Column:
+    """Whether texts with these outlines can reach ``least``."""
+    return _changed() <= (F.col("one.n") + F.col("two.n")) * ((1 - least) / (1 + least)) + 1e-6
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs (a, b) of text keys whose texts are similar."""
 
@@ -151,22 +185,41 @@ def similar_texts(texts: DataFrame, least: float = SIMILARITY) -> DataFrame:
     Rows with one key are one text.
     """
     members = _sketched(texts).distinct()
-    groups = members.groupBy("sketch").agg(F.min("key").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(members.withColumnRenamed("key", "b").join(groups.select("sketch", "a"), "sketch"), "sketches")
-    compared = members.select(F.col("b").alias("key")).distinct()
+    groups = members.groupBy("sketch").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = stored(members.join(groups.drop("n"), "sketch"), "sketches")
+    compared = members.select("key").distinct()
     one_each = texts.groupBy("key").agg(F.first("text").alias("text"))
     texts = stored(one_each.join(compared, "key"), "compared-texts")
-    links = stored(_aligned(members.where("a != b").select("a", "b").distinct(), texts, least), "links")
+    words = [F.coalesce(F.col("outline")[i], F.lit(0)).alias(f"w{i}") for i in range(OUTLINE_BITS // 64)]
+    outlines = stored(_outlined(texts).select("key", F.struct("n", *words).alias("of")), "outlines")
+
+    members = stored(members.join(outlines, "key"), "outlined-sketches")
+
+    hubs = members.groupBy("sketch", F.pmod(F.xxhash64("key"), F.lit(HUBS))).agg(F.min("key").alias("hub")).select("sketch", "hub")
+    hubs = hubs.join(outlines.select(F.col("key").alias("hub"), F.col("of").alias("two")), "hub")
+    met = members.withColumnRenamed("of", "one").alias("m").join(
+        hubs.alias("h"), (F.col("m.sketch") == F.col("h.sketch")) & (F.col("key") != F.col("hub")) & _may_be_similar(least)
+    )
+    met = stored(met.select("key", "hub", _changed().alias("changed")).distinct(), "hubs-met")
+    best = met.groupBy("key").agg(F.min_by("hub", F.struct("changed", "hub")).alias("hub"))
+    between = met.join(hubs.select(F.col("hub").alias("key")).distinct(), "key", "left_semi").select("key", "hub")
+    pairs = best.unionByName(between).select(F.least("key", "hub").alias("a"), F.greatest("key", "hub").alias("b")).distinct()
+    links = stored(_aligned(pairs, texts, least), "links")
     roots = smallest_reachable(links)
 
-    # Groups in parts: each text outside the part of the group's first meets those of all other parts.
-    placed = members.join(roots, F.col("b") == F.col("node"), "left")
-    placed = placed.select("sketch", "a", "b", F.coalesce("root", "b").alias("part"))
-    firsts = placed.where("a = b").select("sketch", F.col("part").alias("first"))
-    placed = stored(placed.join(firsts, "sketch"), "parts")
-    strays = placed.where("part != first").select("sketch", F.col("b").alias("x"), F.col("part").alias("x_part"))
-    rest = strays.join(placed.where("a != b"), "sketch").where("x_part != part")
-    rest = rest.select(F.least("x", "b").alias("a"), F.greatest("x", "b").alias("b")).distinct()
+    # Groups in parts: texts outside the part of the group's first meet those of all other parts.
+    placed = members.join(roots, F.col("key") == F.col("node"), "left").withColumn("part", F.coalesce("root", "key"))
+    firsts = placed.where("key = first").select("sketch", F.col("part").alias("main"))
+    placed = placed.join(firsts, "sketch").select("sketch", "key", "of", "part", "main")
+    split = placed.where("part != main").select("sketch").distinct()
+    placed = stored(placed.join(split, "sketch"), "parts")
+    strays = placed.where("part != main").select("sketch", F.col("key").alias("x"), F.col("part").alias("x_part"), F.col("of").alias("one"))
+    once = (F.col("part") == F.col("main")) | (F.col("x") < F.col("key"))  # two strays would meet twice
+    rest = strays.alias("s").join(
+        placed.withColumnRenamed("of", "two").alias("p"),
+        (F.col("s.sketch") == F.col("p.sketch")) & (F.col("x_part") != F.col("part")) & once & _may_be_similar(least),
+    )
+    rest = rest.select(F.least("x", "key").alias("a"), F.greatest("x", "key").alias("b")).distinct()
     return smallest_reachable(links.unionByName(_aligned(rest, texts, least)))
 
 
