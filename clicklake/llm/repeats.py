@@ -298,9 +298,9 @@ def numbered(docs: DataFrame) -> DataFrame:
     if ids["rows"] == ids["ids"]:
         return docs.withColumn("_doc", F.col("doc_id").cast("long"))
     key = text_key(F.coalesce(F.col("text"), F.lit("")))
-    keys = docs.select(F.col("doc_id").alias("_id"), key.alias("_key")).distinct()
-    keys = number_in_order(keys, [F.col("_id").asc_nulls_first(), F.col("_key")], "_doc")
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (key == F.col("_key"))).drop("_id", "_key")
+    keys = docs.select(F.col("doc_id").alias("_own"), key.alias("_key")).distinct()
+    keys = number_in_order(keys, [F.col("_own").asc_nulls_first(), F.col("_key")], "_doc")
+    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_own")) & (key == F.col("_key"))).drop("_own", "_key")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -48,7 +48,7 @@ def tokens(host: Column, path: Column) -> Column:
         F.sequence(F.lit(1), F.size(labels)), lambda i: F.concat(F.lit("host "), F.array_join(F.slice(labels, i, F.size(labels)), "."))
     )
     segments = F.transform(F.split(path, "/"), lambda s, i: F.concat(F.lit("path "), i.cast("string"), F.lit(" "), s))
-    return F.array_sort(F.array_distinct(F.concat(domains, F.filter(segments, lambda s: ~s.rlike(r" \S*\d") & ~s.endswith(" ")))))
+    return F.array_sort(F.array_distinct(F.concat(domains, F.filter(segments, lambda s: ~s.rlike(r"(?s)^path \d+ (.*\d.*)?$")))))
 
 
 def mined_rules(judged: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> DataFrame:
