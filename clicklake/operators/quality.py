@@ -11,6 +11,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from clicklake.operators.sketches import SKETCH_BITS
 from pyspark.sql.types import ArrayType, StringType
 
 
@@ -59,39 +61,19 @@ def column_profile(df: DataFrame, with_row_count: bool = False) -> DataFrame:
     return per_column.select(*cols)
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Per column: row_count, exact null_count and an estimated distinct count.
+def approx_column_profile(df: DataFrame) -> DataFrame:
+    """Per column: row_count, exact null_count and an estimated distinct count, in one pass over the rows.
 
     Columns are unpivoted to (column_name, value) and each column keeps one
-    HyperLogLog++ sketch (relative standard deviation ``rsd``), combined
-    map-side, so one pass over the rows serves every column. Columns whose
-    estimate is below ``exact_below`` values are then counted exactly over
-    their few distinct values, because a sketch's error on a handful of
-    values is a large fraction of the count. NULLs are not values.
+    sketch, combined map-side. NULLs are not values.
     """
     as_text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     pairs = as_text.unpivot([], df.columns, "column_name", "value")
-    sketched = pairs.groupBy("column_name").agg(
+    distinct = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("value", F.lit(SKETCH_BITS))), F.lit(0)).cast("double")
+    return pairs.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"),
-    ).checkpoint()
-    small = [r["column_name"] for r in sketched.where(F.col("distinct_estimate") < exact_below).collect()]
-    if not small:
-        return sketched
-    exact = (
-        pairs.where(F.col("column_name").isin(*small) & F.col("value").isNotNull())
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).cast("double").alias("exact_distinct"))
-    )
-    return sketched.join(exact, "column_name", "left").select(
-        "column_name",
-        "row_count",
-        "null_count",
-        F.when(F.col("column_name").isin(*small), F.coalesce("exact_distinct", F.lit(0.0)))
-        .otherwise(F.col("distinct_estimate"))
-        .alias("distinct_estimate"),
+        distinct.alias("distinct_estimate"),
     )
 
 

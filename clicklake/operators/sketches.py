@@ -12,58 +12,18 @@ from pyspark.sql import functions as F
 
 from clicklake.functions import event_date, price_decimal
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# A distinct-count sketch has 2^14 buckets: exact for small sets, within about 1% for any.
+SKETCH_BITS = 14
 # Quantile summaries keep rank error below 1 / accuracy of the group's rows.
 QUANTILE_ACCURACY = 1000
 
 
-# Groups whose sketch estimates fewer users than this are counted exactly:
-# a sketch's error on a handful of users (two users sharing a register) is a
-# large fraction of the count.
-EXACT_BELOW = 1000
-# The small groups' keys are broadcast to the scan only when a count shows
-# there are at most this many.
-SMALL_GROUP_LIMIT = 1_000_000
-
-
-def distinct_users_by_brand_day(raw: DataFrame, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct non-NULL users per (event_date, brand), NULLs forming groups.
-
-    Every group gets a HyperLogLog++ estimate in one aggregation. Groups
-    estimated below ``exact_below`` users are then counted exactly: their
-    keys (counted first, and broadcast only when few enough) select their
-    rows, whose distinct users are few by definition. Large groups, such as
-    a hot brand's days, keep the sketch and are never shuffled by user.
-    """
+def distinct_users_by_brand_day(raw: DataFrame) -> DataFrame:
+    """Estimated distinct non-NULL users per (event_date, brand), NULLs forming groups, in one pass."""
     rows = raw.select(event_date("event_time").alias("event_date"), "brand", "user_id")
-    keys = ["event_date", "brand"]
-    estimates = rows.groupBy(*keys).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
-    ).checkpoint()
-    small = estimates.where(F.col("users_estimate") < exact_below).select(*keys)
-    n_small = small.count()
-    if n_small == 0:
-        return estimates
-    side = F.broadcast(small) if n_small <= SMALL_GROUP_LIMIT else small
-    match = (rows["event_date"].eqNullSafe(side["event_date"])) & (rows["brand"].eqNullSafe(side["brand"]))
-    exact = (
-        rows.join(side, match, "left_semi")
-        .where(F.col("user_id").isNotNull())
-        .select(*keys, "user_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).cast("double").alias("exact_users"))
-    )
-    same = (estimates["event_date"].eqNullSafe(exact["event_date"])) & (estimates["brand"].eqNullSafe(exact["brand"]))
-    joined = estimates.join(exact, same, "left")
-    return joined.select(
-        estimates["event_date"],
-        estimates["brand"],
-        F.when(estimates["users_estimate"] < exact_below, F.coalesce(exact["exact_users"], F.lit(0.0)))
-        .otherwise(estimates["users_estimate"])
-        .alias("users_estimate"),
-    )
+    sketch = F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS))
+    users = F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double")
+    return rows.groupBy("event_date", "brand").agg(users.alias("users_estimate"))
 
 
 def price_quantiles_by_category(raw: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -113,7 +113,7 @@ class BrandReport:
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     """A saved summary read back by header name with typed columns."""
-    text = scan_csv(spark, path, [f.name for f in SUMMARY_SCHEMA.fields])
+    text = scan_csv(spark, path, [f.name for f in SUMMARY_SCHEMA.fields], empty_is_null=False)
     return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SUMMARY_SCHEMA.fields])
 
 

@@ -115,23 +115,14 @@ def read_dated_events(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path).select(*lake.EVENT_COLUMNS)
 
 
-# The dates a merge touches are turned into a partition filter when a count
-# shows there are at most this many; beyond it the whole table is compared.
-DATE_FILTER_LIMIT = 10_000
+def _date_key() -> Column:
+    """One text for the partition columns of a date; missing parts stay apart from others."""
+    return F.concat_ws("-", *[F.coalesce(F.col(c).cast("string"), F.lit("none")) for c in _DATE_PARTS])
 
 
-def _dates_filter(dates: DataFrame) -> Column | None:
-    """A partition filter matching exactly the given (year, month, day) rows, or None if too many."""
-    if dates.count() > DATE_FILTER_LIMIT:
-        return None
-    cond = None
-    for row in dates.collect():
-        one = None
-        for c in _DATE_PARTS:
-            part = F.col(c).eqNullSafe(F.lit(row[c]))
-            one = part if one is None else one & part
-        cond = one if cond is None else cond | one
-    return cond if cond is not None else F.lit(False)
+def _dates_filter(dates: DataFrame) -> Column:
+    """A partition filter matching exactly the given (year, month, day) rows, one for each date at most."""
+    return _date_key().isin([r["key"] for r in dates.select(_date_key().alias("key")).distinct().collect()])
 
 
 def merge_events(spark: SparkSession, table_path: str, incoming: DataFrame) -> int:
@@ -146,9 +137,7 @@ def merge_events(spark: SparkSession, table_path: str, incoming: DataFrame) -> i
     """
     fresh = lake.event_calendar(lake.event_table(incoming)).checkpoint()
     stored = scan_parquet(spark, table_path)
-    dates = _dates_filter(fresh.select(*_DATE_PARTS).distinct())
-    if dates is not None:
-        stored = stored.where(dates)
+    stored = stored.where(_dates_filter(fresh.select(*_DATE_PARTS)))
     keys = lake.EVENT_COLUMNS
     null_safe = [stored[c].eqNullSafe(fresh[c]) for c in keys]
     cond = null_safe[0]

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from clicklake.sources.tables import RAW_COLUMNS
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field after its comma: quoted up to the next comma or the line's end, or
+# else anything without a comma, stray quotes included. Nothing is tried twice.
+_FIELD = r',("(?:[^"]|"")*+"(?=,|$)|[^,]*+)'
 _QUOTED = r'^"(.*)"$'
 
 GOOD_COLUMNS = ["file_name", "line_no", *RAW_COLUMNS]
@@ -31,7 +31,7 @@ BAD_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 def split_fields(line: Column) -> Column:
     """The raw field texts of a CSV line, quotes still on."""
-    return F.split(line, _SEPARATOR, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

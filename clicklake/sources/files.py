@@ -13,19 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scan_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, columns: list[str] | None = None, empty_is_null: bool = True) -> DataFrame:
     """A headed CSV file or folder, every column as text, bound by header name.
 
-    Empty fields read as NULL. A declared schema would bind by position, so
+    Empty fields read as NULL, or as empty texts with ``empty_is_null`` off,
+    which suits tables without NULLs. A declared schema would bind by position, so
     columns are picked by name after reading instead.
     """
-    df = (
+    reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("multiLine", False)
         .option("escape", '"')
-        .csv(path)
     )
+    if not empty_is_null:
+        reader = reader.option("nullValue", "\\N").option("emptyValue", "")
+    df = reader.csv(path)
     if columns is None:
         return df
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in columns])

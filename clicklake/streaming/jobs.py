@@ -14,10 +14,8 @@ Sinks:
   batch (:func:`latest_rows`).
 
 Rows can arrive long after their event time, so no event-time watermark
-ever drops a row. Repeats of a row arrive within a bounded time of each
-other, so deduplication keeps a key only for ``repeat_window`` of *arrival*
-time (the landed file's modification time) and its state stays bounded by
-that horizon. The updating aggregations group by hour or day, brand and
+ever drops a row, and deduplication remembers every row it has let through.
+The updating aggregations group by hour or day, brand and
 event type; their state is one row per group, small enough to keep.
 """
 
@@ -39,7 +37,6 @@ RAW_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS])
 LINES_SCHEMA = StructType(
     [StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType())]
 )
-REPEAT_WINDOW = "4 days"
 
 
 def raw_event_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -58,18 +55,14 @@ def line_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     return reader.parquet(source)
 
 
-def deduplicated(stream: DataFrame, columns: list[str], repeat_window: str = REPEAT_WINDOW) -> DataFrame:
-    """Each distinct combination of ``columns`` once, even when repeats arrive hours apart.
+def deduplicated(stream: DataFrame, columns: list[str]) -> DataFrame:
+    """Each distinct combination of ``columns`` once, however far apart its repeats arrive.
 
-    A key is remembered for ``repeat_window`` of arrival time after it was
-    first seen; its event time plays no part, so late rows are never dropped.
+    Every combination seen stays in the state store, so no row is ever too
+    late; a long-running stream should use the RocksDB state store, which
+    keeps state on disk.
     """
-    arrived = stream.withColumn("_arrival", F.col("_metadata.file_modification_time"))
-    return (
-        arrived.withWatermark("_arrival", repeat_window)
-        .dropDuplicatesWithinWatermark(columns)
-        .drop("_arrival")
-    )
+    return stream.dropDuplicates(columns)
 
 
 def run_append(df: DataFrame, path: str, checkpoint: str) -> StreamingQuery:

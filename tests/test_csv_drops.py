@@ -34,3 +34,15 @@ def test_written_rows_parse_back_by_header(spark, rows, header):
         got = good[i + 2]
         want = {h: (v if v != "" else None) for h, v in zip(header, values)}
         assert {c: got[c] for c in RAW_COLUMNS} == want
+
+
+def test_stray_quotes_and_very_many_quotes(spark):
+    """Made-up lines: an inch mark in a plain field, and a field of 50,000 doubled quotes."""
+    row = ["2023-12-01 00:00:00 UTC", "view", "1", "2", 'rack 15" pro', "b", "1.00", "7", "s"]
+    long = [*row[:4], '"' * 50_000, *row[5:]]
+    lines = [(1, ",".join(RAW_COLUMNS)), (2, ",".join(row)), (3, _line(long)), (4, '"' * 50_001)]
+    df = spark.createDataFrame([("f", *x) for x in lines], "file_name string, line_no long, line string")
+    classified = csv_drops.classify_lines(df)
+    good = {r["line_no"]: r["category_code"] for r in csv_drops.good_rows(classified).collect()}
+    assert good == {2: row[4], 3: long[4]}
+    assert [r["reason"] for r in csv_drops.bad_lines(classified).collect()] == ["too_few_fields"]

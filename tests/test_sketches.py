@@ -10,8 +10,7 @@ from clicklake.sources.tables import RAW_COLUMNS
 from tests.oracle import duck
 
 
-@pytest.mark.parametrize("exact_below", [1000, 20])
-def test_distinct_users_within_error(spark, mid_root, exact_below):
+def test_distinct_users_within_error(spark, mid_root):
     from clicklake.operators import sketches as ops
     from clicklake.sources.tables import raw_events
 
@@ -22,7 +21,7 @@ def test_distinct_users_within_error(spark, mid_root, exact_below):
             f"SELECT {EVENT_DATE_SQL.format(col='event_time')} AS d, brand, count(DISTINCT user_id) FROM shop_events GROUP BY ALL"
         ).fetchall()
     }
-    got = {(r[0], r[1]): r[2] for r in ops.distinct_users_by_brand_day(raw_events(spark, mid_root), exact_below=exact_below).collect()}
+    got = {(r[0], r[1]): r[2] for r in ops.distinct_users_by_brand_day(raw_events(spark, mid_root)).collect()}
     assert set(got) == set(exact)
     errors = [abs(got[k] - v) / v for k, v in exact.items() if v]
     assert max(errors) <= 0.15
@@ -62,13 +61,12 @@ def test_heavy_hitters(spark, mid_root):
     assert all(counts[p] >= 0.0005 * n and abs(v - counts[p]) <= 0.0001 * n for p, v in got.items())
 
 
-@pytest.mark.parametrize("exact_below", [1000, 5])
-def test_approx_column_profile(spark, mid_root, exact_below):
+def test_approx_column_profile(spark, mid_root):
     from clicklake.operators import quality as ops
     from clicklake.sources.tables import raw_events
 
     con = duck(mid_root)
-    got = {r["column_name"]: r for r in ops.approx_column_profile(raw_events(spark, mid_root), exact_below=exact_below).collect()}
+    got = {r["column_name"]: r for r in ops.approx_column_profile(raw_events(spark, mid_root)).collect()}
     for c in RAW_COLUMNS:
         nulls, distinct = con.execute(f"SELECT count(*) FILTER (WHERE {c} IS NULL), count(DISTINCT {c}) FROM shop_events").fetchall()[0]
         assert got[c]["null_count"] == nulls
