@@ -154,6 +154,18 @@ def _parsed(texts: DataFrame, length: int, trigger: int) -> DataFrame:
     return texts.mapInArrow(parse, "trigger long, phrase long, doc long, place long")
 
 
+def _distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The four columns of sorted batches without repeated rows, which come from repeated rows of one document."""
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            rows = np.stack([batch.column(i).to_numpy() for i in range(4)])
+            new = np.r_[last is None or (rows[:, 0] != last).any(), (rows[:, 1:] != rows[:, :-1]).any(0)]
+            last = rows[:, -1]
+            if new.any():
+                yield list(rows[:, new])
+
+
 def _neighbours(ordered: DataFrame) -> DataFrame:
     """Of phrases sorted by trigger, phrase and place: those seen before, and those whose trigger has other phrases.
 
@@ -163,10 +175,7 @@ def _neighbours(ordered: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # trigger, phrase of the row before; doc and place of its trigger's first row, None once told
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            trigger, phrase, doc, place = (batch.column(i).to_numpy() for i in range(4))
+        for trigger, phrase, doc, place in _distinct_rows(batches):
             if last is None:
                 last = (~trigger[0], 0, None, None)
             other = np.r_[trigger[0] != last[0], trigger[1:] != trigger[:-1]]
@@ -197,10 +206,7 @@ def _later(ordered: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            a, b, doc, place = (batch.column(i).to_numpy() for i in range(4))
+        for a, b, doc, place in _distinct_rows(batches):
             same = np.r_[last == (a[0], b[0]), (a[1:] == a[:-1]) & (b[1:] == b[:-1])]
             last = (a[-1], b[-1])
             yield _frame(doc=doc[same], place=packed(place[same], 0, 1))

@@ -89,7 +89,7 @@ def test_repeated_passages_match_brute_force(docs, empty):
     got = repeats.remove_repeats(docs).select("row.doc_id", "row.place", "kept").collect()
     texts = {r["place"]: r["text"] or "" for r in docs.collect()}
     assert len(got) == docs.count()
-    assert all(bytes(r["kept"]) == want[r["doc_id"], texts[r["place"]]] for r in got)
+    assert [r["place"] for r in got if bytes(r["kept"]) != want[r["doc_id"], texts[r["place"]]]] == []
     assert repeats.drop_repeats(docs).columns == docs.columns
     assert repeats.drop_repeats(empty).count() == 0
 
