@@ -8,10 +8,12 @@ each document's place gives the moment of training at which it is due.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklake.llm.tables import ranged_totals, read_table, text_key
+from clicklake.llm.tables import offsets_of, ranged_totals, read_table, stored, text_key
 
 WEIGHTS = (5, 2, 1)  # of the sources by name, repeating
 TOTAL = 1.5  # words of the mix for each word of the documents
@@ -21,7 +23,19 @@ RAMP = 0.5  # rates change by so much of their mean: those of the heaviest sourc
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than blank, tab, line feed, vertical tab, form feed and carriage return; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+    @F.arrow_udf("long")
+    def words(texts: pa.Array) -> pa.Array:
+        ends = offsets_of(texts)
+        held = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+        ends = ends - ends[0]
+        blank = (held == 32) | ((held >= 9) & (held <= 13))
+        opens = np.ones(len(held) + 1, bool)  # whether a word can start here: after a blank or at a text's start
+        opens[1:] = blank
+        opens[ends] = True
+        return pa.array(np.diff(np.searchsorted(np.flatnonzero(opens[:-1] & ~blank), ends)))
+
+    return words(F.coalesce(text, F.lit("")))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total: float = TOTAL, most: int = MOST) -> DataFrame:
@@ -102,7 +116,7 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     Rows that repeat an id and a text are taken alike.
     """
     key = text_key(F.coalesce(F.col("text"), F.lit("")))
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key"))
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), key.alias("key")), "document-sizes")
     places = curriculum(sizes, source_targets(sizes)).groupBy("doc_id", "key").agg(F.max("positions").alias("positions"))
     same = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("d._key") == F.col("p.key"))
     mixed = docs.withColumn("_key", key).alias("d").join(places.alias("p"), same)
@@ -113,5 +127,5 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_root: str) -> DataFrame:
     """How often and when the mix takes each document, with its source's size and target."""
     docs = read_table(spark, data_root, "documents")
-    sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     return curriculum(sizes, source_targets(sizes))
