@@ -277,49 +277,42 @@ def daily_category_views(events: DataFrame) -> DataFrame:
     )
 
 
+def full_days(daily: DataFrame) -> DataFrame:
+    """``daily`` without the partial days at the edges of the log.
+
+    Late rows and sessions that cross midnight leave a few events on the days
+    around the logged period. The first and last day with at least half the
+    views of a median day bound what is kept.
+    """
+    totals = daily.groupBy("event_date").agg(F.sum("views").alias("views"))
+    full = totals.where(F.col("views") >= totals.select(F.median("views") / 2).scalar())
+    first, last = full.select(F.min("event_date")).scalar(), full.select(F.max("event_date")).scalar()
+    return daily.where(F.col("event_date").between(first, last))
+
+
 def forecast_views(daily: DataFrame, horizon: int = FORECAST_DAYS) -> DataFrame:
-    """Per category: a linear trend plus a day-of-week effect, projected ``horizon`` days ahead.
+    """Per category: its mean daily views times the weekday's factor, for the ``horizon`` days after the last full one.
 
-    The trend is least squares from per-category sums; the weekday effect is
-    the mean residual per weekday. Forecasts are never negative.
+    A category alone has too few days to tell a weekday's effect from chance,
+    so all categories share the factors: a weekday's mean total over the mean
+    total of all days, drawn towards 1 by the part of the differences between
+    weekdays that chance explains. A month is too short to carry a trend forward.
     """
-    origin = daily.select(F.min("event_date")).scalar()
-    t = F.datediff("event_date", F.lit(origin)).cast("double")
-    series = daily.withColumn("t", t).withColumn("dow", F.dayofweek("event_date"))
-    sums = series.groupBy("category_code").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("t").alias("st"),
-        F.sum("views").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"),
-        F.sum(F.col("t") * F.col("views")).alias("sty"),
-        F.max("event_date").alias("last_date"),
-    )
-    denominator = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denominator != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denominator).otherwise(0.0)
-    fit = sums.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")
-    )
-    resid = series.join(fit.select("category_code", "slope", "intercept"), "category_code").select(
-        "category_code", "dow", (F.col("views") - F.col("intercept") - F.col("slope") * F.col("t")).alias("r")
-    )
-    weekday = resid.groupBy("category_code", "dow").agg(F.avg("r").alias("season"))
-    future = fit.select(
-        "category_code",
-        "slope",
-        "intercept",
-        F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon))).alias("forecast_date"),
-    ).withColumn("dow", F.dayofweek("forecast_date"))
-    projected = future.join(weekday, ["category_code", "dow"], "left").select(
-        "category_code",
-        "forecast_date",
-        F.greatest(
-            F.lit(0.0),
-            F.col("intercept")
-            + F.col("slope") * F.datediff("forecast_date", F.lit(origin)).cast("double")
-            + F.coalesce("season", F.lit(0.0)),
-        ).alias("predicted_views"),
+    series = full_days(daily)
+    totals = series.groupBy("event_date").agg(F.sum("views").alias("total"))
+    mean, last = totals.select(F.avg("total")).scalar(), totals.select(F.max("event_date")).scalar()
+    weekdays = totals.groupBy(F.dayofweek("event_date").alias("dow")).agg(
+        F.avg("total").alias("total"), F.var_samp("total").alias("variance"), F.count(F.lit(1)).alias("n")
     )
-    return projected
+    chance = F.avg("variance") / F.avg("n")
+    effect = F.greatest(F.var_samp("total") - chance, F.lit(0.0))
+    trusted = F.coalesce(F.try_divide(effect, effect + chance), F.lit(0.0))
+    share = weekdays.select(trusted).scalar()
+    factors = weekdays.select(F.map_from_entries(F.collect_list(F.struct("dow", 1 + share * (F.col("total") / mean - 1))))).scalar()
+    means = series.groupBy("category_code").agg(F.avg("views").alias("level"))
+    future = means.select("category_code", "level", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("forecast_date"))
+    factor = F.coalesce(F.element_at(factors, F.dayofweek("forecast_date")), F.lit(1.0))
+    return future.select("category_code", "forecast_date", (F.col("level") * factor).alias("predicted_views"))
 
 
 # ------------------------------------------------------------------ segments

@@ -30,25 +30,25 @@ from clicklake.sources.files import scan_parquet, sink_parquet
 from clicklake.sources.tables import RAW_COLUMNS, default_brand, raw_events
 
 
-def _stored(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
-    path = work_dir(spark, label)
+def _stored(spark: SparkSession, df: DataFrame, table: str, path: str | None) -> DataFrame:
+    path = path or work_dir(spark, table)
     sink_parquet(df, path)
     return scan_parquet(spark, path)
 
 
-def product_table(spark: SparkSession, root: str) -> DataFrame:
-    """The product table, stored as Parquet and read back."""
-    return _stored(spark, lake.product_table(raw_events(spark, root)), "product")
+def product_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The product table, stored as Parquet and read back: at ``path``, replacing an earlier run's, or in a new work folder."""
+    return _stored(spark, lake.product_table(raw_events(spark, root)), "product", path)
 
 
-def event_table(spark: SparkSession, root: str) -> DataFrame:
-    """The event table, stored as Parquet and read back."""
-    return _stored(spark, lake.event_table(raw_events(spark, root)), "event")
+def event_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The event table, stored as Parquet and read back: at ``path``, replacing an earlier run's, or in a new work folder."""
+    return _stored(spark, lake.event_table(raw_events(spark, root)), "event", path)
 
 
-def user_session_table(spark: SparkSession, root: str) -> DataFrame:
-    """The user table, stored as Parquet and read back."""
-    return _stored(spark, lake.user_session_table(raw_events(spark, root)), "user")
+def user_session_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The user table, stored as Parquet and read back: at ``path``, replacing an earlier run's, or in a new work folder."""
+    return _stored(spark, lake.user_session_table(raw_events(spark, root)), "user", path)
 
 
 def product_categories(spark: SparkSession, root: str) -> DataFrame:

@@ -47,7 +47,7 @@ def test_price_tiers_cover_every_priced_product(spark, small_root):
 
 
 def test_forecast_beats_flat_mean_on_held_out_week(spark, mid_root):
-    daily = learning.daily_category_views(lake.merged_events(raw_events(spark, mid_root))).checkpoint()
+    daily = learning.full_days(learning.daily_category_views(lake.merged_events(raw_events(spark, mid_root)))).checkpoint()
     last = daily.select(F.max("event_date")).first()[0]
     cut = F.date_sub(F.lit(last), 7)
     train = daily.where(F.col("event_date") <= cut)
@@ -59,10 +59,21 @@ def test_forecast_beats_flat_mean_on_held_out_week(spark, mid_root):
         F.avg(F.abs(F.col("views") - F.col("predicted_views"))).alias("model"),
         F.avg(F.abs(F.col("views") - F.col("flat"))).alias("flat"),
     ).first()
-    assert err["model"] <= err["flat"] * 1.5
+    assert err["model"] <= err["flat"]
+    assert joined.count() == test.count()
     assert fc.where("predicted_views < 0").count() == 0
 
 
+def test_forecast_ignores_partial_edge_days_and_follows_weekdays(spark):
+    days = "explode(sequence(date'2023-11-01', date'2023-11-28')) AS event_date"
+    full = spark.sql(f"SELECT 'a' AS category_code, {days}").selectExpr("*", "if(dayofweek(event_date) = 1, 20D, 10D) AS views")
+    edge = spark.sql("SELECT 'a' AS category_code, explode(array(date'2023-10-31', date'2023-11-29')) AS event_date, 1D AS views")
+    found = {str(r["forecast_date"]): r["predicted_views"] for r in learning.forecast_views(full.unionByName(edge)).collect()}
+    assert sorted(found) == ["2023-11-29", "2023-11-30", *[f"2023-12-0{d}" for d in range(1, 6)]]
+    assert all(abs(v - (20 if d == "2023-12-03" else 10)) < 1e-9 for d, v in found.items())
+    assert learning.forecast_views(full.limit(0)).count() == 0
+
+
 def test_segments_assign_every_user(spark, small_root):
     seg = models.user_purchase_intent_segments(spark, small_root)
     users = raw_events(spark, small_root).select("user_id").distinct().count()

@@ -38,3 +38,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, mid_root, job, sql):
     assert_same_rows(rows_of_spark(job(spark, mid_root)), rows_of_duck(duck(mid_root), sql))
+
+
+def test_stored_tables_replace_the_earlier_run_at_their_path(spark, small_root, tmp_path):
+    for job in (tables.product_table, tables.event_table, tables.user_session_table):
+        path = str(tmp_path / job.__name__)
+        first = job(spark, small_root, path).count()
+        assert job(spark, small_root, path).count() == first == spark.read.parquet(path).count() > 0
