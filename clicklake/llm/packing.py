@@ -53,56 +53,56 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = S
     return texts.mapInArrow(cut, PIECES)
 
 
-def best_filling(room: int, lengths: list[int], counts: dict[int, int], visits: int) -> list[int]:
-    """The lengths, longest first, that leave the least of ``room`` empty.
+def best_filling(room: int, lengths: list[int], counts: dict[int, int], visits: int) -> dict[int, int]:
+    """The lengths, longest first, and how many of each, that leave the least of ``room`` empty.
 
     Branch and bound over ascending ``lengths`` with ``counts`` left of each.
-    The first descent, always taking the longest that fits, is best fit and
-    serves as incumbent. A length that fills the rest exactly dominates every
-    way to fill it with shorter ones, which are then not tried. After
-    ``visits`` branches the incumbent stands.
+    A branch takes some number of one length, most first, and goes on with the
+    shorter ones, so it is never deeper than there are different lengths in a
+    sequence. The first descent, always taking the longest that fits, is best
+    fit and serves as incumbent. After ``visits`` branches the descent under
+    way is finished and the incumbent stands.
     """
-    best: list[int] = []
+    best: dict[int, int] = {}
     waste, left = room, visits
-    taken: list[int] = []
+    taken: dict[int, int] = {}
 
     def descend(rest: int, top: int) -> None:
         nonlocal best, waste, left
         left -= 1
         if rest < waste:
             best, waste = taken.copy(), rest
-        at = bisect_right(lengths, min(rest, top)) - 1
-        while at >= 0 and waste and left > 0:
+        for at in range(bisect_right(lengths, rest, 0, top) - 1, -1, -1):
             length = lengths[at]
-            if taken.count(length) < counts[length]:
-                taken.append(length)
-                descend(rest - length, length)
-                taken.pop()
-                if length == rest:
+            for n in range(min(counts[length], rest // length), 0, -1):
+                taken[length] = n
+                descend(rest - n * length, at)
+                del taken[length]
+                if not waste or left <= 0:
                     return
-            at -= 1
 
-    descend(room, room)
+    descend(room, len(lengths))
     return best
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, visits: int = 2000) -> list[tuple[list[int], int]]:
+def plan_sequences(counts: dict[int, int], capacity: int, visits: int = 2000) -> list[tuple[dict[int, int], int]]:
     """Fillings and how often each is used, so that every length in ``counts`` is placed as often as it occurs.
 
-    Each step completes a sequence around the longest length left, and repeats
-    the filling as often as the counts allow.
+    A filling is how many pieces of each length share a sequence. Each step
+    completes a sequence around the longest length left, and repeats the
+    filling as often as the counts allow.
     """
     counts = {length: n for length, n in counts.items() if n}
     lengths, plan = sorted(counts), []
     while lengths:
         longest = lengths[-1]
         counts[longest] -= 1
-        filling = [longest, *best_filling(capacity - longest, lengths, counts, visits)]
+        others = best_filling(capacity - longest, lengths, counts, visits)
         counts[longest] += 1
-        uses = {length: filling.count(length) for length in filling}
-        times = min(counts[length] // n for length, n in uses.items())
+        filling = {longest: 1 + others.pop(longest, 0), **others}
+        times = min(counts[length] // n for length, n in filling.items())
         plan.append((filling, times))
-        for length, n in uses.items():
+        for length, n in filling.items():
             counts[length] -= n * times
             if not counts[length]:
                 lengths.remove(length)
@@ -123,8 +123,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     used = dict.fromkeys(counts, 0)
     for filling, times in plan_sequences(counts, capacity):
         offset = 0
-        for length in dict.fromkeys(filling):
-            n = filling.count(length)
+        for length, n in filling.items():
             slots.append((length, used[length], sequences, n, offset))
             used[length] += n * times
             offset += n * length

@@ -107,6 +107,15 @@ def test_packing_fills_sequences_without_gaps(docs, empty):
     assert packing.pack(packing.token_pieces(empty, tokenizer_path(WORDS), 1)).count() == 0
 
 
+def test_packing_many_short_pieces(spark):
+    """Empty texts are one token each; thousands of them fill sequences to the last place."""
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    rows = packing.pack(packing.token_pieces(docs, tokenizer_path(WORDS), 1)).collect()
+    assert sorted((r["sequence_id"], r["offset"]) for r in rows) == [(i // 4096, i % 4096) for i in range(5000)]
+    plan = packing.plan_sequences({1: 3000, 2: 3000, 3: 3000, 4: 3000, 4000: 2}, 4096, visits=5)
+    assert sum(times for _, times in plan) == -(-38_000 // 4096)
+
+
 def test_context_limits(docs, empty):
     sizes = np.array([len(ids_of(BYTES, t, 0)) - 1 for _, t in texts_of(docs)])
     got = lengths.context_limits(lengths.length_histogram(docs, tokenizer_path(BYTES))).collect()
