@@ -14,14 +14,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklake.llm.tables import byte_slices, ranged_totals, read_table, stored
 from clicklake.llm.tokens import SLICE_BYTES, crc32, tokenizer_path, with_end, word_encoder
 
 SEQUENCE_TOKENS = 4096
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -34,19 +35,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = S
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in byte_slices(batches, "text", SLICE_BYTES):
             ids, bounds = with_end(*word_encoder(tokenizer).encode(batch.column("text")), end_id)
-            rows, starts, sizes, sums = [], [], [], []
-            for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-                for at in range(a, b, capacity):
-                    to = min(at + capacity, b)
-                    rows.append(row)
-                    starts.append(at - a)
-                    sizes.append(to - at)
-                    sums.append(crc32(ids[at:to]))
-            start = np.array(starts, np.int64)
+            sizes = np.diff(bounds)
+            pieces = -(-sizes // capacity)
+            rows = np.repeat(np.arange(len(sizes)), pieces)
+            piece = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            length = np.minimum(sizes[rows] - piece * capacity, capacity)
+            ends = pa.array(np.r_[0, np.cumsum(length)].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows)), pa.array((start // capacity).astype(np.int32)), pa.array(start)]
-                + [pa.array(np.array(x, np.int64)) for x in (sizes, sums)],
-                ["doc_id", "piece", "start", "length", "ids_crc32"],
+                [batch.column("doc_id").take(pa.array(rows)), pa.array(piece.astype(np.int32))]
+                + [pa.array(piece * capacity), pa.array(length), pa.ListArray.from_arrays(ends, pa.array(ids.view(np.int32)))],
+                ["doc_id", "piece", "start", "length", "ids"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -112,12 +110,14 @@ def plan_sequences(counts: dict[int, int], capacity: int, visits: int = 2000) ->
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and the ``offset`` in it that each one gets.
 
-    ``pieces`` has doc_id, piece, length (1 to ``capacity``) and ids_crc32.
-    Sequences are gapless from offset 0. Only the histogram of lengths, at most
-    ``capacity`` rows, reaches the driver; the plan made from it is bounded by
-    ``capacity`` as well.
+    ``pieces`` has doc_id, piece, length (1 to ``capacity``) and ids. The ids of
+    a sequence's pieces by offset are the sequence, gapless from offset 0. Only
+    the histogram of lengths, at most ``capacity`` rows, reaches the driver; the
+    plan made from it is bounded by ``capacity`` as well. Pieces are numbered
+    without their ids, which join their places at the end.
     """
-    pieces = stored(pieces, "pieces")
+    columns = pieces.columns
+    pieces = stored(pieces.withColumns({"_row": F.monotonically_increasing_id(), "_hash": F.xxhash64("ids")}), "pieces")
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     slots, sequences = [], 0  # length, first number, sequence of it, places in each sequence, offset of the first
     used = dict.fromkeys(counts, 0)
@@ -141,17 +141,27 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             _, first, sequence, places, offset = table[:, slot]
             inside = number - first
             found = [sequence + inside // places, offset + inside % places * length]
-            names = [c for c in batch.schema.names if c != "before"]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in names] + [pa.array(x) for x in found], [*names, "sequence_id", "offset"]
-            )
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), *map(pa.array, found)], ["_row", "sequence_id", "offset"])
+
+    each = pieces.select("_row", "length", "doc_id", "piece", "_hash", F.lit(1).cast("long").alias("one"))
+    numbered = ranged_totals(each, ["length"], ["doc_id", "piece", "_hash", "_row"], "one", "numbered-pieces")
+    places = numbered.select("_row", "length", "before").mapInArrow(place, "_row long, sequence_id long, offset long")
+    return pieces.join(places, "_row").select(*columns, "sequence_id", "offset")
+
+
+def checksum(ids: Column) -> Column:
+    """The CRC-32 of an array of ids."""
+
+    @F.arrow_udf("long")
+    def sums(ids: pa.Array) -> pa.Array:
+        ends = np.r_[0, np.cumsum(pc.list_value_length(ids).to_numpy())]
+        values = ids.flatten().to_numpy().view(np.uint32)
+        return pa.array([crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
 
-    each = pieces.withColumn("one", F.lit(1).cast("long"))
-    numbered = ranged_totals(each, ["length"], ["doc_id", "piece", "ids_crc32"], "one", "numbered-pieces").drop("one")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInArrow(place, f"{fields}, sequence_id long, offset long")
+    return sums(ids)
 
 
 def packed_documents(spark: SparkSession, data_root: str) -> DataFrame:
-    """Every document's pieces and their places in training sequences of at most 4096 tokens."""
-    return pack(token_pieces(read_table(spark, data_root, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1))
+    """Every document's pieces, by checksum, and their places in training sequences of at most 4096 tokens."""
+    packed = pack(token_pieces(read_table(spark, data_root, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=1))
+    return packed.select("doc_id", "piece", "start", "length", checksum("ids").alias("ids_crc32"), "sequence_id", "offset")

@@ -97,11 +97,11 @@ def test_repeated_passages_match_brute_force(docs, empty):
 def test_packing_fills_sequences_without_gaps(docs, empty):
     pieces = packing.token_pieces(docs, tokenizer_path(WORDS), 1, capacity=256)
     rows = packing.pack(pieces, 256).orderBy("sequence_id", "offset").collect()
-    want = sorted((d or -1, a, crc(ids[a : a + 256])) for d, t in texts_of(docs) for ids in [ids_of(WORDS, t, 1)] for a in range(0, len(ids), 256))
-    assert sorted((r["doc_id"] or -1, r["start"], r["ids_crc32"]) for r in rows) == want
+    want = sorted((d or -1, a, ids[a : a + 256]) for d, t in texts_of(docs) for ids in [ids_of(WORDS, t, 1)] for a in range(0, len(ids), 256))
+    assert sorted((r["doc_id"] or -1, r["start"], r["ids"]) for r in rows) == want
     filled = {}
     for r in rows:
-        assert r["offset"] == filled.get(r["sequence_id"], 0)
+        assert r["offset"] == filled.get(r["sequence_id"], 0) and r["length"] == len(r["ids"])
         filled[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(filled.values()) <= 256 and len(filled) <= -(-sum(filled.values()) // 256) + 1
     assert packing.pack(packing.token_pieces(empty, tokenizer_path(WORDS), 1)).count() == 0
@@ -116,6 +116,13 @@ def test_packing_many_short_pieces(spark):
     assert sum(times for _, times in plan) == -(-38_000 // 4096)
 
 
+def test_packed_documents_carry_checksums(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = packing.packed_documents(spark, str(tmp_path)).collect()
+    want = sorted((d or -1, a, crc(ids[a : a + 4096])) for d, t in texts_of(docs) for ids in [ids_of(WORDS, t, 1)] for a in range(0, len(ids), 4096))
+    assert sorted((r["doc_id"] or -1, r["start"], r["ids_crc32"]) for r in rows) == want
+
+
 def test_context_limits(docs, empty):
     sizes = np.array([len(ids_of(BYTES, t, 0)) - 1 for _, t in texts_of(docs)])
     got = lengths.context_limits(lengths.length_histogram(docs, tokenizer_path(BYTES))).collect()
