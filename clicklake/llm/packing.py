@@ -5,6 +5,7 @@ most as many lengths as a sequence has places. So the plan is made over the
 histogram of lengths: which lengths share a sequence, and how many such
 sequences there are. Spark then numbers the documents of each length and each
 one looks its place up in the plan.
+Where training has an order, each stretch of it has a plan of its own.
 """
 
 from __future__ import annotations
@@ -22,14 +23,17 @@ from clicklake.llm.tables import byte_slices, ranged_totals, read_table, stored
 from clicklake.llm.tokens import SLICE_BYTES, crc32, tokenizer_path, with_end, word_encoder
 
 SEQUENCE_TOKENS = 4096
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+STRETCHES = 32  # parts of the reading order that are packed by themselves, at most
+STRETCH_SEQUENCES = 100  # that a part fills at least, so that its last, shorter one hardly counts
+PIECES = "doc_id long, position long, piece int, start long, length long, ids array<int>"
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's ids with ``end_id`` after them, cut into pieces of ``capacity``; the last may be shorter.
 
     A null text counts as empty: its one piece is the end id. Repeated rows
-    are documents of their own.
+    are documents of their own. ``position`` is the documents' place in the
+    order that training reads them in; without that column it is null.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -42,12 +46,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = S
             length = np.minimum(sizes[rows] - piece * capacity, capacity)
             ends = pa.array(np.r_[0, np.cumsum(length)].astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows)), pa.array(piece.astype(np.int32))]
+                [batch.column(c).take(pa.array(rows)) for c in ("doc_id", "position")]
+                + [pa.array(piece.astype(np.int32))]
                 + [pa.array(piece * capacity), pa.array(length), pa.ListArray.from_arrays(ends, pa.array(ids.view(np.int32)))],
-                ["doc_id", "piece", "start", "length", "ids"],
+                ["doc_id", "position", "piece", "start", "length", "ids"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    position = F.col("position") if "position" in docs.columns else F.lit(None)
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        position.cast("long").alias("position"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
     return texts.mapInArrow(cut, PIECES)
 
 
@@ -110,42 +120,64 @@ def plan_sequences(counts: dict[int, int], capacity: int, visits: int = 2000) ->
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with the ``sequence_id`` and the ``offset`` in it that each one gets.
 
-    ``pieces`` has doc_id, piece, length (1 to ``capacity``) and ids. The ids of
-    a sequence's pieces by offset are the sequence, gapless from offset 0. Only
-    the histogram of lengths, at most ``capacity`` rows, reaches the driver; the
-    plan made from it is bounded by ``capacity`` as well. Pieces are numbered
-    without their ids, which join their places at the end.
+    ``pieces`` has doc_id, position, piece, length (1 to ``capacity``) and ids.
+    The ids of a sequence's pieces by offset are the sequence, gapless from
+    offset 0.
+
+    Training that reads sequences by number meets documents about when they are
+    due: only pieces of one stretch of the positions share sequences, those of
+    one length are placed by position, and sequences are numbered by the mean
+    position of their pieces. Only the histogram of lengths in each stretch, at
+    most ``STRETCHES`` times ``capacity`` rows, reaches the driver; the plan made
+    from it is bounded alike. Pieces are numbered without their ids, which join
+    their places at the end.
     """
     columns = pieces.columns
     pieces = stored(pieces.withColumns({"_row": F.monotonically_increasing_id(), "_hash": F.xxhash64("ids")}), "pieces")
-    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    slots, sequences = [], 0  # length, first number, sequence of it, places in each sequence, offset of the first
-    used = dict.fromkeys(counts, 0)
-    for filling, times in plan_sequences(counts, capacity):
-        offset = 0
-        for length, n in filling.items():
-            slots.append((length, used[length], sequences, n, offset))
-            used[length] += n * times
-            offset += n * length
-        sequences += times
+    whole = pieces.agg(F.sum("length").alias("tokens"), F.max("position").alias("last")).first()
+    stretches = 1
+    if whole["last"] is not None:
+        stretches = max(1, min(STRETCHES, whole["tokens"] // (capacity * STRETCH_SEQUENCES)))
+    stretch = F.coalesce(F.floor(F.col("position") * stretches / ((whole["last"] or 0) + 1)), F.lit(0))
+    kind = (stretch * (capacity + 1) + F.col("length")).cast("long").alias("kind")  # stretch and length in one number
+    counts: list[dict[int, int]] = [{} for _ in range(stretches)]
+    for r in pieces.groupBy(kind).agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[r["kind"] // (capacity + 1)][r["kind"] % (capacity + 1)] = r["n"]
+    slots, sequences = [], 0  # kind, first number, sequence of it, places in each sequence, offset of the first
+    for part, held in enumerate(counts):
+        used = dict.fromkeys(held, 0)
+        for filling, times in plan_sequences(held, capacity):
+            offset = 0
+            for length, n in filling.items():
+                slots.append((part * (capacity + 1) + length, used[length], sequences, n, offset))
+                used[length] += n * times
+                offset += n * length
+            sequences += times
     table = np.array(sorted(slots), np.int64).reshape(-1, 5).T
-    starts = np.searchsorted(table[0], np.arange(capacity + 2))
+    starts = np.searchsorted(table[0], np.arange(stretches * (capacity + 1) + 1))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, number = (batch.column(c).to_numpy() for c in ("length", "before"))
-            slot = np.empty(len(length), np.int64)
-            for value in np.unique(length):
-                rows, (a, b) = length == value, starts[value : value + 2]
+            kinds, number = (batch.column(c).to_numpy() for c in ("kind", "before"))
+            slot = np.empty(len(kinds), np.int64)
+            for value in np.unique(kinds):
+                rows, (a, b) = kinds == value, starts[value : value + 2]
                 slot[rows] = a + np.searchsorted(table[1][a:b], number[rows], "right") - 1
             _, first, sequence, places, offset = table[:, slot]
             inside = number - first
-            found = [sequence + inside // places, offset + inside % places * length]
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), *map(pa.array, found)], ["_row", "sequence_id", "offset"])
+            found = [sequence + inside // places, offset + inside % places * (kinds % (capacity + 1))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("_row"), batch.column("position"), *map(pa.array, found)], ["_row", "position", "sequence_id", "offset"]
+            )
 
-    each = pieces.select("_row", "length", "doc_id", "piece", "_hash", F.lit(1).cast("long").alias("one"))
-    numbered = ranged_totals(each, ["length"], ["doc_id", "piece", "_hash", "_row"], "one", "numbered-pieces")
-    places = numbered.select("_row", "length", "before").mapInArrow(place, "_row long, sequence_id long, offset long")
+    one = F.lit(1).cast("long").alias("one")
+    each = pieces.select("_row", kind, "position", "doc_id", "piece", "_hash", one)
+    order = ["position", "doc_id", "piece", "_hash", "_row"]
+    numbered = ranged_totals(each, ["kind"], order, "one", "numbered-pieces").select("_row", "position", "kind", "before")
+    places = stored(numbered.mapInArrow(place, "_row long, position long, sequence_id long, offset long"), "places")
+    means = places.groupBy("sequence_id").agg(F.avg("position").alias("mean")).select("sequence_id", "mean", one)
+    turns = ranged_totals(means, [], ["mean", "sequence_id"], "one", "sequences").select("sequence_id", "before")
+    places = places.join(turns, "sequence_id").select("_row", F.col("before").alias("sequence_id"), "offset")
     return pieces.join(places, "_row").select(*columns, "sequence_id", "offset")
 
 

@@ -28,6 +28,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_stored_order(df: DataFrame) -> DataFrame:
+    """``df``, as read from Parquet files, with ``position``: its rows numbered by file name and place in the file."""
+    rows = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
+    files = files.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))
+    return rows.join(F.broadcast(files), "_file").select(*df.columns, (F.col("_first") + F.col("_at")).alias("position"))
+
+
 def byte_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices whose ``column`` holds about ``limit`` bytes; a longer text is a slice of its own."""
     for batch in batches:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from clicklake.llm import mixing, nearcopies, packing, quality, repeats
-from clicklake.llm.tables import read_table, stored
+from clicklake.llm.tables import in_stored_order, read_table, stored
 from clicklake.llm.tokens import tokenizer_path
 
 
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 4096."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id=1))
+    """Pack the documents' tokens into sequences of 4096, numbered in the order the documents are stored in."""
+    return packing.pack(packing.token_pieces(in_stored_order(docs), tokenizer_path("word_bpe_49k.json"), end_id=1))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clicklake.llm import idfiles, lengths, mixing, nearcopies, packing, quality, repeats
+from clicklake.llm.tables import in_stored_order
 from clicklake.llm.tokens import WordEncoder, tokenizer_path, with_end
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -116,6 +117,22 @@ def test_packing_many_short_pieces(spark):
     assert sum(times for _, times in plan) == -(-38_000 // 4096)
 
 
+def test_sequences_follow_the_stored_order(spark, tmp_path):
+    """Documents stored against the order of their ids and lengths: sequences come in the order of storage."""
+    rows = [(1000 - i, "a " * (150 + i % 3 * 20)) for i in range(300)]
+    spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "a"))
+    docs = in_stored_order(spark.read.parquet(str(tmp_path / "a")))
+    assert {r["doc_id"]: r["position"] for r in docs.collect()} == {1000 - i: i for i in range(300)}
+    found = packing.pack(packing.token_pieces(docs, tokenizer_path(WORDS), 1, capacity=256), 256)
+    means = [r["mean"] for r in found.groupBy("sequence_id").agg(F.avg("position").alias("mean")).orderBy("sequence_id").collect()]
+    assert means == sorted(means) and means[0] < 5 and means[-1] > 294
+    length = F.pmod(F.xxhash64("id"), F.lit(20)) + 1
+    many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.col("id").alias("position"), F.lit(0).alias("piece"), length.alias("length"))
+    many = packing.pack(many.withColumn("ids", F.array_repeat(F.lit(7), F.col("length").cast("int"))), 64)
+    r = many.agg(F.corr("position", "sequence_id").alias("order"), F.sum("length").alias("tokens"), F.countDistinct("sequence_id").alias("n")).first()
+    assert r["order"] > 0.99 and r["n"] <= 1.01 * r["tokens"] / 64 + 1
+
+
 def test_packed_documents_carry_checksums(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     rows = packing.packed_documents(spark, str(tmp_path)).collect()
