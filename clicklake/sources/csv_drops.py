@@ -45,15 +45,16 @@ def file_date(file_name: Column) -> Column:
     return F.regexp_extract(file_name, r"drops/([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, header_lines: DataFrame | None = None) -> DataFrame:
     """Every line after each file's header, bound to the header and classified.
 
+    Headers are the first lines in ``header_lines``, by default those in ``lines``.
     Columns: file_name, line_no, line, reason (NULL for a good line) and the
     nine raw columns (NULL for a bad line). Headers are one row per file;
     the join to them is left to adaptive execution, which broadcasts them
     when small and splits a very large file's lines over several tasks.
     """
-    headers = lines.where(F.col("line_no") == 1).select(
+    headers = (lines if header_lines is None else header_lines).where(F.col("line_no") == 1).select(
         "file_name",
         F.col("line").alias("header_line"),
         F.transform(split_fields(F.col("line")), unquote).alias("header"),

@@ -31,6 +31,7 @@ from clicklake.functions import event_date, event_timestamp, price_decimal
 from clicklake.operators.lake import EVENT_IDENTITY
 from clicklake.operators.visits import GAP_SECONDS
 from clicklake.sources import csv_drops
+from clicklake.sources.files import is_committed
 from clicklake.sources.tables import RAW_COLUMNS
 
 RAW_SCHEMA = StructType([StructField(c, StringType()) for c in RAW_COLUMNS])
@@ -48,7 +49,7 @@ def raw_event_stream(spark: SparkSession, source: str, files_per_trigger: int |
 
 
 def line_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Drop-file lines as a stream; each landed Parquet file holds whole drop files."""
+    """Drop-file lines as a stream; a drop file may land in several Parquet files."""
     reader = spark.readStream.schema(LINES_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
@@ -270,17 +271,34 @@ def user_visits(spark: SparkSession, source: str, out_root: str, files_per_trigg
 def csv_drop_ingest(spark: SparkSession, source: str, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
     """Good rows of landed drop files, parsed by header name; bad lines quarantined.
 
-    Each micro-batch holds whole drop files, so it is classified like a
-    batch; both outputs are written per batch id, so a retried batch
-    replaces its own output and a processed file is never read again.
+    A drop file's lines can land in several micro-batches, and its header in
+    any of them. Each batch stores the headers it brings and the lines that
+    still wait for one (``headers`` and ``waiting``); the next batch classifies
+    those lines with its own. When a file's header lands again, the latest
+    counts. All outputs are written per batch id, so a retried batch replaces
+    its own output and a processed file is never read again.
     """
     lines = line_stream(spark, source, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        classified = csv_drops.classify_lines(batch).persist()
+        session = batch.sparkSession
+        batch = batch.persist()
+        new = batch.where(F.col("line_no") == 1)
+        new.write.mode("overwrite").parquet(f"{out_root}/headers/batch_id={batch_id}")
+        known = session.read.schema(StructType([*LINES_SCHEMA, StructField("batch_id", LongType())])).parquet(f"{out_root}/headers")
+        known = known.where(F.col("batch_id") <= batch_id).groupBy("file_name", "line_no")
+        headers = known.agg(F.max_by("line", "batch_id").alias("line"))
+        body = batch.where(F.col("line_no") > 1)
+        before = f"{out_root}/waiting/batch_id={batch_id - 1}"
+        if is_committed(session, before):
+            body = body.unionByName(session.read.schema(LINES_SCHEMA).parquet(before))
+        waiting = body.join(headers, "file_name", "left_anti").select(*LINES_SCHEMA.names)
+        waiting.write.mode("overwrite").parquet(f"{out_root}/waiting/batch_id={batch_id}")
+        classified = csv_drops.classify_lines(body, headers).persist()
         csv_drops.good_rows(classified).write.mode("overwrite").parquet(f"{out_root}/raw/batch_id={batch_id}")
         csv_drops.bad_lines(classified).write.mode("overwrite").parquet(f"{out_root}/quarantine/batch_id={batch_id}")
         classified.unpersist()
+        batch.unpersist()
 
     query = (
         lines.writeStream.foreachBatch(write)

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from clicklake.sources import csv_drops
 from clicklake.sources.tables import RAW_COLUMNS
+from clicklake.streaming import jobs
 
 # Made-up field texts for the test, with commas, quotes and blanks.
 FIELD = st.text(alphabet=st.sampled_from(list('ab ,"x9.-')), max_size=8)
@@ -46,3 +47,16 @@ def test_stray_quotes_and_very_many_quotes(spark):
     good = {r["line_no"]: r["category_code"] for r in csv_drops.good_rows(classified).collect()}
     assert good == {2: row[4], 3: long[4]}
     assert [r["reason"] for r in csv_drops.bad_lines(classified).collect()] == ["too_few_fields"]
+
+
+def test_drop_file_that_lands_in_parts(spark, tmp_path):
+    """Made-up lines of one drop file: two before its header, then the header, then the rest."""
+    name, landing, out = "drops/2023-12-01/f.csv", str(tmp_path / "landing"), str(tmp_path / "out")
+    line = lambda n: (name, n, ",".join(f"{c}{n}" for c in RAW_COLUMNS))
+    parts = [[line(2), (name, 3, "too,few")], [(name, 1, ",".join(RAW_COLUMNS))], [line(4), (name, 5, "")]]
+    for part, want in zip(parts, ([], [2], [2, 4])):
+        spark.createDataFrame(part, jobs.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        good = jobs.csv_drop_ingest(spark, landing, out, files_per_trigger=1).collect()
+        assert sorted((r["line_no"], r["brand"]) for r in good) == [(n, f"brand{n}") for n in want]
+    bad = spark.read.parquet(f"{out}/quarantine").select("line_no", "reason").collect()
+    assert sorted(map(tuple, bad)) == [(3, "too_few_fields"), (5, "empty")]
