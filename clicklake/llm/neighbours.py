@@ -31,8 +31,15 @@ CHUNK = 50_000  # entries that one task ranks
 
 
 def codebooks(vectors: DataFrame, size: int, centroids: int = CENTROIDS, fitted: int = FITTED) -> list[np.ndarray]:
-    """Centroids of the vectors' first and second halves, fitted on ``fitted`` vectors in order of their ids' hashes."""
+    """Centroids of the vectors' first and second halves, fitted on ``fitted`` vectors in order of their ids' hashes.
+
+    No more vectors than ``centroids`` are centroids themselves.
+    """
     sample = stored(vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(fitted), "codebook-sample")
+    few = sample.limit(centroids + 1).collect()
+    if len(few) <= centroids:
+        x = np.array([r["vector"] for r in few])
+        return [x[:, : size // 2], x[:, size // 2 :]]
     books = []
     for start, length in ((0, size // 2), (size // 2, size - size // 2)):
         half = sample.select(array_to_vector(F.slice("vector", start + 1, length)).alias("features"))
@@ -106,7 +113,7 @@ def nearest(entries: DataFrame, queries: DataFrame, n: int = NEAREST, visited: f
             rows, shelves, lists = [], [], []
             for row, (x, y) in enumerate(zip(*products(matrix(batch.column("vector"), size)))):
                 found: dict[int, list[int]] = {}
-                for a, b in cells_to_visit(x, y, held, visited * held.sum()):
+                for a, b in cells_to_visit(x, y, held, max(visited * held.sum(), n + 1)):  # the query may be one of them
                     found.setdefault(a, []).append(b)
                 rows += [row] * len(found)
                 shelves += found.keys()

@@ -44,6 +44,13 @@ def test_small_chunks_find_the_same_links(vectors, monkeypatch):
     assert sorted(map(tuple, vectorcopies.vector_copies(vectors).collect())) == want
 
 
+@pytest.mark.parametrize("size", [10, 25])
+def test_few_vectors_are_all_candidates(vectors, size):
+    few = vectors.where(f"vec_id < {size}")
+    found = neighbours.nearest(few, few).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(size), min(20, size - 1))
+
+
 def test_neighbours_found_and_ranked(spark, vectors):
     x = usable(vectors)
     queries = vectors.where("vec_id % 20 = 0")
