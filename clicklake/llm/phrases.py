@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklake.llm.tables import read_table, stored
+from clicklake.llm.words import SLICE_BYTES, phrase_hashes, word_hashes, word_runs
 
 LONGEST = 3
 SAMPLE_SHARE = 0.1
-SLICE_BYTES = 4_000_000  # holds fewer than 2 ** 21 words, so three word numbers fit 63 bits
 FILTER_BITS = (20, 28)  # powers of two: the least and the largest filter, 32 MB
 
 # Lower case for A to Z, one mark for all that ends a piece of text, and one kind of blank.
@@ -37,19 +37,9 @@ PLAIN = bytes.maketrans(bytes(range(65, 91)) + ENDS + b"\t", bytes(range(97, 123
 BREAK = b"."  # stands alone between pieces; no word holds it
 
 
-def phrase_hashes(words: list[np.ndarray]) -> np.ndarray:
-    """64 bits for each phrase, from the hashes of its words in order."""
-    found = np.zeros(len(words[0]), np.uint64)
-    for word in words:
-        found = (found ^ word) * np.uint64(0x9E3779B97F4A7C15)
-        found ^= found >> np.uint64(29)
-    return found
-
-
-def word_hashes(words: pa.Array, lang: str) -> np.ndarray:
-    """Hashes of one language's words."""
-    seed = xxhash.xxh32_intdigest(lang.encode())
-    return np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
+def lang_seed(lang: str) -> int:
+    """What sets the hashes of one language's words apart."""
+    return xxhash.xxh32_intdigest(lang.encode())
 
 
 def filter_places(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
@@ -71,12 +61,13 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
         for batch in batches:
             rows = batch.to_pandas()
             for lang, texts in rows.groupby("lang")["phrase"]:
+                seed = lang_seed(lang)
                 hashes = np.empty(len(texts), np.uint64)
                 parts = [x.split(" ") for x in texts]
                 sizes = np.array([len(x) for x in parts])
                 for size in np.unique(sizes):
                     columns = zip(*[x for x in parts if len(x) == size])
-                    hashes[sizes == size] = phrase_hashes([word_hashes(pa.array(c), lang) for c in columns])
+                    hashes[sizes == size] = phrase_hashes([word_hashes(pa.array(c), seed) for c in columns])
                 at = np.concatenate(filter_places(hashes, bits))
                 yield pa.RecordBatch.from_arrays([pa.array(at >> 3), pa.array(1 << (at & 7))], ["byte", "bit"])
 
@@ -87,26 +78,11 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
     return known
 
 
-def word_runs(data: bytes) -> Iterator[tuple[pa.Array, np.ndarray, int]]:
-    """The words of a text in parts of bounded size: distinct words, the number of each word in order, and overlap.
-
-    The first words of a part, as many as overlap, end the part before. A
-    break between pieces of text has the number -1.
-    """
-    data = data.translate(PLAIN).replace(b"\n", b" %b " % BREAK)
-    start, before = 0, b""
-    while start < len(data):
-        end = data.find(b" ", start + SLICE_BYTES)
-        end = end if end >= 0 else len(data)
-        words = pc.split_pattern(pa.array([before + data[start:end]], pa.large_binary()), b" ").values
-        words = words.filter(pc.not_equal(words, b""))
-        overlap = len(before.split())
-        before = b" ".join([*words[-LONGEST + 1 :].to_pylist(), b""]) if len(words) else before
-        coded = words.dictionary_encode()
-        numbers = coded.indices.to_numpy().astype(np.int64)
-        gap = pc.index(coded.dictionary, BREAK).as_py()
-        yield coded.dictionary, np.where(numbers == gap, -1, numbers), overlap
-        start = end
+def piece_runs(data: bytes) -> Iterator[tuple[pa.Array, np.ndarray, int]]:
+    """:func:`word_runs` of a text in lower case; a break between its pieces has the number -1."""
+    for words, at, overlap in word_runs(data.translate(PLAIN).replace(b"\n", b" %b " % BREAK), LONGEST - 1):
+        gap = pc.index(words, BREAK).as_py()
+        yield words, np.where(at == gap, -1, at), overlap
 
 
 def part_counts(data: bytes, lang: str, known: np.ndarray | None, before: list[np.ndarray]) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -115,14 +91,14 @@ def part_counts(data: bytes, lang: str, known: np.ndarray | None, before: list[n
     The empty phrase stands for all words. Without ``known`` all phrases are
     counted; words are counted unless there were filters before.
     """
-    for words, at, overlap in word_runs(data):
+    for words, at, overlap in piece_runs(data):
         n = len(words)
         here = np.arange(len(at)) >= overlap
         if not before:
             counts = np.bincount(at[here & (at >= 0)], minlength=n)
             seen = np.flatnonzero(counts)
             yield pa.concat_arrays([words.take(pa.array(seen)), pa.array([b""], words.type)]), np.r_[counts[seen], counts.sum()]
-        hashes = word_hashes(words, lang)
+        hashes = word_hashes(words, lang_seed(lang))
         filters = [known, *before]
         # By filter, whether the phrase of one word less that ends at each place is in it.
         inside = [(at >= 0) & (True if f is None else in_filter(f, phrase_hashes([hashes]))[at]) for f in filters]

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from clicklake.llm import phrases
+from clicklake.llm import phrases, words as word_parts
 
 SCHEMA = "doc_id long, lang string, text string, phrase string, n int"  # the last two clash with inner names
 
@@ -62,13 +62,13 @@ def test_cuts_lose_and_double_no_phrase(rows, monkeypatch):
         return found
 
     whole = counts()
-    monkeypatch.setattr(phrases, "SLICE_BYTES", 50)
+    monkeypatch.setattr(word_parts, "SLICE_BYTES", 50)
     assert counts() == whole and len(whole) > 500
 
 
 def test_word_runs_overlap(monkeypatch):
-    monkeypatch.setattr(phrases, "SLICE_BYTES", 5)
-    runs = [[b"|" if i < 0 else words[i].as_py() for i in at][overlap:] for words, at, overlap in phrases.word_runs(b"Ab  cd ef.gh\tij kl")]
+    monkeypatch.setattr(word_parts, "SLICE_BYTES", 5)
+    runs = [[b"|" if i < 0 else words[i].as_py() for i in at][overlap:] for words, at, overlap in phrases.piece_runs(b"Ab  cd ef.gh\tij kl")]
     assert sum(runs, []) == [b"ab", b"cd", b"ef", b"|", b"gh", b"ij", b"kl"]
 
 
