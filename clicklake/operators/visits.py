@@ -2,87 +2,56 @@
 
 A visit starts at a user's first event and at every event more than ``gap``
 seconds after the user's previous event; events with equal timestamps share
-a visit. One user can produce a large share of all events, so the timeline
-is never handled as one group. It is cut into fixed time buckets per user:
-
-1. inside each (user, bucket) the gap to the previous event is a window lag;
-2. each bucket is summarised (first and last event, last inner visit start);
-3. across a user's buckets, a window over the small bucket summaries links
-   each bucket to the one before it and carries the latest visit start;
-4. every event joins its bucket's summary and learns its visit's start.
-
-Steps 1 and 4 scale with events but are split by bucket; steps 2 and 3 work
-on one row per user and bucket. The tagged events of step 1 are checkpointed
-once, since both the bucket summaries and step 4 read them. Visits are then
-an aggregation keyed by (user, visit start).
+a visit. Events are first aggregated to time buckets as long as the gap: two
+events of one bucket are always close enough to share a visit, so a bucket
+needs no order inside. Only buckets are then put in order and linked, one row
+per user and active half hour, however busy a user is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklake.functions import event_timestamp
 
 GAP_SECONDS = 30 * 60
-BUCKET_SECONDS = 60 * 60
 
 
-def visit_starts(events: DataFrame, gap: int = GAP_SECONDS, bucket: int = BUCKET_SECONDS) -> DataFrame:
-    """Events with a timestamp, each tagged with ``visit_start`` (seconds since the epoch).
+def event_seconds() -> Column:
+    """Seconds since the epoch of ``event_time``, NULL where it can't be read."""
+    return F.unix_seconds(event_timestamp("event_time"))
 
-    ``events`` needs user_id, user_session and event_time columns.
-    """
-    rows = (
-        events.select("user_id", "user_session", event_timestamp("event_time").alias("ts"))
-        .where(F.col("ts").isNotNull())
-        .withColumn("t", F.unix_seconds("ts"))
-        .withColumn("bucket", F.floor(F.col("t") / bucket))
-    )
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("t")
-    prev_t = F.lag("t").over(in_bucket)
-    inner_start = F.when(prev_t.isNotNull() & (F.col("t") - prev_t > gap), F.col("t"))
-    rows = (
-        rows.withColumn("inner_start", inner_start)
-        .withColumn("inner_start_so_far", F.max("inner_start").over(in_bucket))
-        .checkpoint()
-    )
-    buckets = rows.groupBy("user_id", "bucket").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("inner_start").alias("last_inner_start")
-    )
-    by_bucket = Window.partitionBy("user_id").orderBy("bucket")
-    prev_last = F.lag("last_t").over(by_bucket)
-    buckets = buckets.withColumn(
-        "first_is_start", prev_last.isNull() | (F.col("first_t") - prev_last > gap)
-    ).withColumn(
-        "bucket_last_start",
-        F.coalesce("last_inner_start", F.when(F.col("first_is_start"), F.col("first_t"))),
-    )
-    carried = F.max("bucket_last_start").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1))
-    buckets = buckets.withColumn("carried_start", carried).select(
-        "user_id", "bucket", "first_t", "first_is_start", "carried_start"
-    )
-    tagged = rows.join(buckets, ["user_id", "bucket"])
-    start = F.coalesce(
-        "inner_start_so_far",
-        F.when(F.col("first_is_start"), F.col("first_t")),
-        "carried_start",
-    )
-    return tagged.select("user_id", "user_session", "ts", "t", start.alias("visit_start"))
 
+def visit_buckets(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """First and last time, number and sessions of each user's events per bucket of ``gap`` seconds.
 
-def gap_visits(events: DataFrame, gap: int = GAP_SECONDS, bucket: int = BUCKET_SECONDS) -> DataFrame:
-    """One row per visit: user_id, visit_start, visit_end, n_events, n_site_sessions."""
-    tagged = visit_starts(events, gap, bucket)
-    return tagged.groupBy("user_id", "visit_start").agg(
-        F.min("ts").alias("visit_start_ts"),
-        F.max("ts").alias("visit_end"),
+    ``events`` needs user_id, user_session and event_time; those without a
+    readable time are left out.
+    """
+    rows = events.select("user_id", "user_session", event_seconds().alias("t")).where(F.col("t").isNotNull())
+    return rows.groupBy("user_id", F.floor(F.col("t") / gap).alias("bucket")).agg(
+        F.min("t").alias("first_t"),
+        F.max("t").alias("last_t"),
         F.count(F.lit(1)).alias("n_events"),
-        F.count_distinct("user_session").alias("n_site_sessions"),
-    ).select(
-        "user_id",
-        F.col("visit_start_ts").alias("visit_start"),
-        "visit_end",
-        "n_events",
-        "n_site_sessions",
+        F.collect_set("user_session").alias("sessions"),
     )
+
+
+def linked_visits(buckets: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """One row per visit out of :func:`visit_buckets`: user_id, visit_start, visit_end, n_events, n_site_sessions."""
+    order = Window.partitionBy("user_id").orderBy("bucket")
+    silence = F.col("first_t") - F.lag("last_t").over(order)
+    starts = buckets.withColumn("start", F.when(silence.isNull() | (silence > gap), F.col("first_t")))
+    visits = starts.withColumn("start", F.max("start").over(order)).groupBy("user_id", "start")
+    return visits.agg(
+        F.timestamp_seconds(F.min("first_t")).alias("visit_start"),
+        F.timestamp_seconds(F.max("last_t")).alias("visit_end"),
+        F.sum("n_events").alias("n_events"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("sessions")))).cast("long").alias("n_site_sessions"),
+    ).drop("start")
+
+
+def gap_visits(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """One row per visit of each user, from events that are merged over repeats."""
+    return linked_visits(visit_buckets(events, gap), gap)
