@@ -113,7 +113,7 @@ class BrandReport:
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     """A saved summary read back by header name with typed columns."""
-    text = scan_csv(spark, path, [f.name for f in SUMMARY_SCHEMA.fields], empty_is_null=False)
+    text = scan_csv(spark, path, [f.name for f in SUMMARY_SCHEMA.fields], empty_is_null=False, line_breaks=True)
     return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in SUMMARY_SCHEMA.fields])
 
 
@@ -205,7 +205,7 @@ def raw_log_csv_roundtrip(spark: SparkSession, root: str, out_root: str | None =
     out_root = out_root or work_dir(spark, "raw-csv")
     path = table_folder(out_root, "raw")
     sink_csv(raw_events(spark, root), path)
-    return scan_csv(spark, path, RAW_COLUMNS)
+    return scan_csv(spark, path, RAW_COLUMNS, line_breaks=True)
 
 
 def summary_sql_reports(spark: SparkSession, root: str, event_type: str = "view") -> DataFrame:

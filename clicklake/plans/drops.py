@@ -104,6 +104,37 @@ def late_drop_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def load_audit(raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """What became of every line of each drop file that is loaded on top of the ``raw`` log.
+
+    A file's ``data_lines`` are ``quarantined``, have ``no_product``, hold
+    ``known_events`` that the log or an earlier good line (by file name, then
+    line number) has already, or hold ``new_events``. One aggregation over the
+    log and the drops finds where each event was seen first.
+    """
+    classified = csv_drops.classify_lines(lines).withColumn("good", F.col("reason").isNull())
+    useful = classified.where(F.col("good") & F.col("product_id").isNotNull())
+    place = F.struct("file_name", "line_no")
+    seen = raw.where(F.col("product_id").isNotNull()).select(*lake.EVENT_COLUMNS, F.lit(0).alias("drop"), F.lit(None).cast("struct<file_name:string,line_no:bigint>").alias("place"))
+    seen = seen.unionByName(useful.select(*lake.EVENT_COLUMNS, F.lit(1).alias("drop"), place.alias("place")))
+    first = seen.groupBy(*lake.EVENT_COLUMNS).agg(F.min(F.struct("drop", "place")).alias("first")).where(F.col("first.drop") == 1)
+    new = first.groupBy(F.col("first.place.file_name").alias("file_name")).agg(F.count(F.lit(1)).alias("new_events"))
+    judged = classified.groupBy("file_name").agg(
+        F.count_if(~F.col("good")).alias("quarantined"),
+        F.count_if(F.col("good") & F.col("product_id").isNull()).alias("no_product"),
+        F.count_if(F.col("good") & F.col("product_id").isNotNull()).alias("useful"),
+    )
+    files = lines.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    counts = files.join(judged, "file_name", "left").join(new, "file_name", "left").na.fill(0)
+    known = (F.col("useful") - F.col("new_events")).alias("known_events")
+    return counts.select("file_name", "data_lines", "quarantined", "no_product", known, "new_events")
+
+
+def drop_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Account for every line of the CSV drops, file by file, so that no event is lost or counted twice unnoticed."""
+    return load_audit(raw_events(spark, root), log_lines(spark, root))
+
+
 def store_dated_events(events: DataFrame, path: str) -> None:
     """Store an event table partitioned by its event date (year, month, day)."""
     cal = lake.event_calendar(events)

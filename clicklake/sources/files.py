@@ -13,17 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def scan_csv(spark: SparkSession, path: str, columns: list[str] | None = None, empty_is_null: bool = True) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, columns: list[str] | None = None, empty_is_null: bool = True, line_breaks: bool = False
+) -> DataFrame:
     """A headed CSV file or folder, every column as text, bound by header name.
 
     Empty fields read as NULL, or as empty texts with ``empty_is_null`` off,
     which suits tables without NULLs. A declared schema would bind by position, so
-    columns are picked by name after reading instead.
+    columns are picked by name after reading instead. With ``line_breaks`` a
+    quoted text may hold line breaks, as this library's own exports do; such
+    files are read whole, one by a task, so they should be many.
     """
     reader = (
         spark.read.option("header", True)
         .option("inferSchema", False)
-        .option("multiLine", False)
+        .option("multiLine", line_breaks)
         .option("escape", '"')
     )
     if not empty_is_null:
