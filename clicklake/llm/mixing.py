@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklake.llm.tables import offsets_of, ranged_totals, read_table, stored, text_key
+from clicklake.llm.tables import carries_columns, offsets_of, ranged_totals, read_table, stored, text_key
 
 WEIGHTS = (5, 2, 1)  # of the sources by name, repeating
 TOTAL = 1.5  # words of the mix for each word of the documents
@@ -110,6 +110,7 @@ def curriculum(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     return mixed.select(*sizes.columns, "source_size", "target", "taken", "positions")
 
 
+@carries_columns("doc_id", "text", "source")
 def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as training reads them: each as often as the mix takes it, in order of position.
 

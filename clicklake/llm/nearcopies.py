@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from clicklake.llm.tables import byte_slices, read_table, stored, text_key
+from clicklake.llm.tables import byte_slices, carries_columns, read_table, stored, text_key
 from clicklake.operators.components import smallest_reachable
 
 WORDS = 5  # in a shingle
@@ -239,6 +239,7 @@ def near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     return keys.join(firsts.join(classes, "root").select("key", "class_id"), "key").select("doc_id", "key", "class_id")
 
 
+@carries_columns("doc_id", "text")
 def drop_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each class of near-copies: that of smallest id, once if its row repeats."""
     found = near_copies(docs, least)

@@ -19,12 +19,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.llm.tables import byte_slices, offsets_of, read_table, stored
+from clicklake.llm.tables import byte_slices, carries_columns, offsets_of, read_table, stored
 
 JUDGED = 20_000  # documents that weights are fitted on, at most
 RIVALS = 4  # good documents that each bad one is paired with
 PREDICTED = 0.3  # least score of a document predicted to be good
 SLICE_BYTES = 4_000_000
+PART_BYTES = 1_000_000
 
 # Kinds of bytes: lower case, upper case, digits, blanks, line ends, each of these marks, other marks, and non-ASCII.
 MARKS = ".,!?'\"|-:;#*%$&/<>@()"
@@ -59,10 +60,11 @@ def features(texts: pa.Array) -> np.ndarray:
     data = texts.buffers()[2]
     data = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data else np.empty(0, np.uint8)
     sizes = np.diff(bounds)
-    doc = np.repeat(np.arange(len(sizes)), sizes)
-    kind = _kinds()[data].astype(np.int64)
-    after = np.r_[kind[1:], 4] if len(kind) else kind
-    pairs = np.bincount((doc * KINDS + kind) * KINDS + after, minlength=len(sizes) * KINDS * KINDS)
+    ends, pairs = bounds[1:] - bounds[0], np.zeros(len(sizes) * KINDS * KINDS, np.int64)
+    for start in range(0, len(data), PART_BYTES):  # a long text in parts, since each of its bytes takes many here
+        kind = np.append(_kinds()[data[start : start + PART_BYTES + 1]].astype(np.int64), 4)[: PART_BYTES + 1]
+        doc = np.searchsorted(ends, np.arange(start, start + len(kind) - 1), "right")
+        np.add.at(pairs, (doc * KINDS + kind[:-1]) * KINDS + kind[1:], 1)
     pairs = np.sqrt(pairs.reshape(len(sizes), -1) / np.maximum(sizes, 1)[:, None])
     words, distinct_words = _distinct(pc.split_pattern(texts, " "))
     lines, distinct_lines = _distinct(pc.split_pattern(texts, "\n"))
@@ -157,6 +159,7 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return weighed(docs, weights).withColumns({"_score": score, "_good": above >= 0}).drop("_worth")
 
 
+@carries_columns("doc_id", "text")
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those predicted to be bad."""
     return judged_documents(docs, labels).where("_good").select(*docs.columns)

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklake.llm.tables import byte_slices, offsets_of, read_table, stored, text_key
+from clicklake.llm.tables import byte_slices, carries_columns, offsets_of, read_table, stored, text_key
 from clicklake.operators.relational import number_in_order
 
 LENGTH = 100  # bytes
@@ -345,6 +345,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return joined.mapInArrow(cut, f"row {row}, kept binary, spans array<array<bigint>>")
 
 
+@carries_columns("doc_id", "text")
 def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; half characters left at a cut go too."""
     cleaned = remove_repeats(docs, length)

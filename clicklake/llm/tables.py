@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +29,44 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_stored_order(df: DataFrame) -> DataFrame:
-    """``df``, as read from Parquet files, with ``position``: its rows numbered by file name and place in the file."""
-    rows = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+def carries_columns(*used: str) -> Callable:
+    """Marks a function of documents that gives documents back and works on the columns ``used`` only.
+
+    It gets the caller's other columns as one, ``carried``, so that none of
+    them can clash with a name it uses, and they come back as they were.
+    """
+
+    def mark(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(stage)
+        def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+            others = [c for c in docs.columns if c not in used]
+            if not others:
+                return stage(docs, *args, **kwargs)
+            carried = F.struct(*[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)]).alias("carried")
+            found = stage(docs.select(*[c for c in docs.columns if c in used], carried), *args, **kwargs)
+            back = {c: F.col(f"carried.c{i}").alias(c) for i, c in enumerate(others)}
+            return found.select(*[back.get(c, c) for c in docs.columns])
+
+        return run
+
+    return mark
+
+
+def in_stored_order(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``df``, as read from Parquet files, with ``position``: its rows numbered by file name and place in the file.
+
+    With ``columns`` only these are kept beside it.
+    """
+    columns = columns or df.columns
+    rows = df.select(*columns, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     files = files.select("_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))
-    return rows.join(F.broadcast(files), "_file").select(*df.columns, (F.col("_first") + F.col("_at")).alias("position"))
+    return rows.join(F.broadcast(files), "_file").select(*columns, (F.col("_first") + F.col("_at")).alias("position"))
 
 
-def byte_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices whose ``column`` holds about ``limit`` bytes; a longer text is a slice of its own."""
+def byte_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int, rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of at most ``rows`` whose ``column`` holds about ``limit`` bytes; a longer text is alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -46,7 +74,8 @@ def byte_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> I
         block = np.cumsum(sizes) // limit
         starts = np.r_[0, np.flatnonzero(np.diff(block)) + 1, batch.num_rows]
         for a, b in zip(starts[:-1], starts[1:]):
-            yield batch.slice(a, b - a)
+            for first in range(a, b, rows):
+                yield batch.slice(first, min(rows, b - first))
 
 
 def offsets_of(column: pa.Array) -> np.ndarray:

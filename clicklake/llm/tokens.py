@@ -6,13 +6,16 @@ tokenizer, and their ids are put together again. The cut is exact for
 tokenizers that never join a non-space character and a following space in one
 token, which holds for byte-level BPE and for BPE that drops white space.
 Letters and the full stop, comma or line break after them are cut too: they
-never share a token either, and the words left are far fewer.
+never share a token either, and the words left are far fewer. Some letters
+aren't cut from what follows, since the tokenizer's normalizer turns them into
+a letter and a mark, and the mark may belong with the punctuation.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 from functools import lru_cache
 
@@ -33,6 +36,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def marked_letters(tokenizer: Tokenizer) -> str:
+    """Letters that end with something else than a letter once normalized."""
+    if tokenizer.normalizer is None:
+        return ""
+    letters = (c for c in map(chr, range(0x110000)) if c.isalpha() and (unicodedata.decomposition(c) or len(c.lower()) > 1))
+    return "".join(c for c in letters if not tokenizer.normalizer.normalize_str(c)[-1:].isalpha())
+
+
 class WordEncoder:
     """Encodes texts by way of a bounded cache of words.
 
@@ -40,11 +51,12 @@ class WordEncoder:
     costs time and changes no result.
     """
 
-    def __init__(self, path: str, capacity: int = 700_000):
+    def __init__(self, path: str, capacity: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.capacity = capacity
         self.known: dict[str, bytes] = {}
+        self.marked = marked_letters(self.tokenizer)
         between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.between = between[0] if len(between) == 1 else None
 
@@ -80,6 +92,8 @@ class WordEncoder:
                 values[i] = re.sub(r"(?<=\s) ", HELD, values[i])
             texts = pa.array(values, pa.large_string())
         texts = pc.replace_substring_regex(texts, r"(\pL)([.,\n])", rf"\1 {START}\2")
+        if self.marked and pc.any(pc.match_substring_regex(texts, f"[{self.marked}]")).as_py():
+            texts = pc.replace_substring_regex(texts, rf"([{self.marked}]) {START}([.,\n])", r"\1\2")
         pieces = pc.split_pattern(pc.binary_join_element_wise(pa.scalar(START, texts.type), texts, pa.scalar("", texts.type)), " ")
         coded = pc.dictionary_encode(pieces.flatten())
         words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()

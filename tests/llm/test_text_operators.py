@@ -56,6 +56,16 @@ def test_words_encode_like_whole_texts(docs, name):
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [ids_of(name, t, 0) for t in texts]
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_every_letter_before_a_mark_encodes_like_plain_text(name):
+    letters = [chr(c) for c in range(0x110000) if chr(c).isalpha() and not 0x3400 < c < 0xD7FF]
+    texts = [f"a{c}{mark}b x" for c in letters for mark in ".,\n"]
+    ids, bounds = WordEncoder(tokenizer_path(name)).encode(pa.array(texts))
+    plain = Tokenizer.from_file(tokenizer_path(name)).encode_batch_fast(texts, add_special_tokens=False)
+    found = ids.tolist()
+    assert [t for t, a, b, p in zip(texts, bounds, bounds[1:], plain) if found[a:b] != p.ids] == []
+
+
 def test_id_files_round_trip(spark, docs, empty, tmp_path):
     idfiles.write_id_files(docs, tokenizer_path(BYTES), 0, str(tmp_path / "ids"))
     got = sorted(map(tuple, idfiles.read_id_files(spark, str(tmp_path / "ids")).collect()), key=lambda r: r[1])
@@ -196,3 +206,24 @@ def test_classifier_on_held_out_labels(spark, empty):
     assert len(held) > 40 and np.mean([r["_good"] == (r["doc_id"] % 4 > 0) for r in held]) > 0.95
     assert quality.drop_poor_documents(empty, labels).count() == 0
     assert quality.drop_poor_documents(docs, labels.limit(0)).count() == 403
+
+
+def test_callers_columns_pass_through_every_stage(spark, docs, tmp_path):
+    """Named like what the stages use inside; made-up values come back as they were."""
+    names = ["_id", "_key", "_doc", "_worth", "_position", "position", "row", "carried", "an odd name"]
+    plain = docs.select("doc_id", "text", "source").where("doc_id is not null").dropDuplicates(["doc_id"])
+    marked = plain.select("*", *[F.concat(F.lit(n), F.col("doc_id").cast("string")).alias(n) for n in names])
+    labels = plain.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("quality"))
+    stages = [lambda d: quality.drop_poor_documents(d, labels), nearcopies.drop_near_copies, repeats.drop_repeats, mixing.mix_documents]
+    for stage in stages:
+        rows = stage(marked).collect()
+        assert rows and all(r.__fields__ == marked.columns and all(r[n] == f"{n}{r['doc_id']}" for n in names) for r in rows)
+    marked.write.parquet(str(tmp_path / "d"))
+    assert in_stored_order(spark.read.parquet(str(tmp_path / "d")), ["doc_id", "text"]).columns == ["doc_id", "text", "position"]
+
+
+def test_features_of_long_texts_are_counted_in_parts(monkeypatch):
+    texts = pa.array(["Some text, here.\n", "", None, "x", "éé 12 " * 40])
+    whole = quality.features(texts)
+    monkeypatch.setattr(quality, "PART_BYTES", 7)
+    assert (quality.features(texts) == whole).all()
