@@ -37,7 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences of 4096, numbered in the order the documents are stored in."""
-    return packing.pack(packing.token_pieces(in_stored_order(docs), tokenizer_path("word_bpe_49k.json"), end_id=1))
+    texts = in_stored_order(docs, ["doc_id", "text"])
+    return packing.pack(packing.token_pieces(texts, tokenizer_path("word_bpe_49k.json"), end_id=1))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
