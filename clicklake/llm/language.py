@@ -34,7 +34,7 @@ TABLE_WORDS = 1 << 17  # most frequent words, whose counts every task knows
 ROW_BITS = 19  # rows of the table of weights: 32 MB
 FEATURES = 3
 STEP = 0.5
-STRIDE = 1024  # words that are weighed at a time
+STRIDE = 2048  # words that are weighed at a time
 ROUNDS = 2
 TASK_BYTES = 16_000_000  # text that one task learns from in a round
 BLOCKS = 64  # parts of the table that are averaged separately
@@ -113,7 +113,8 @@ def branch_sums(
     flat, branches, ones = weights.rows.reshape(-1), np.arange(BRANCHES), np.ones(BRANCHES, np.float32)
     steps = -(-len(one) // STRIDE)
     for first in range(steps):
-        part = slice(first, None, steps)  # words from all over, so that one text doesn't rule a step
+        # Learning takes words from all over, so that one text doesn't rule a step.
+        part = slice(first, None, steps) if learn else slice(first * STRIDE, (first + 1) * STRIDE)
         context, leaf = [x[part] for x in seen], leaves[part]
         for level, prior in enumerate(priors):
             node, branch = np.divmod(leaf // BRANCHES ** (LEVELS - 1 - level), BRANCHES)

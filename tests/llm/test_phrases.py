@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from clicklake.llm import phrases, words as word_parts
@@ -74,3 +75,11 @@ def test_word_runs_overlap(monkeypatch):
 
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_word_hashes_tell_words_apart():
+    words = [*{f"{a}{b}" for a in "abcdé" for b in range(3000)}, "ab", "ba", "", "x" * 5000, "x" * 5001]
+    whole = word_parts.word_hashes(pa.array(words))
+    assert len(set(whole.tolist())) == len(words) == len(set((whole >> 28).tolist()))
+    assert (word_parts.word_hashes(pa.array(words).slice(7, 50)) == whole[7:57]).all()
+    assert not set(word_parts.word_hashes(pa.array(words), 5).tolist()) & set(whole.tolist())
