@@ -16,6 +16,9 @@ from clicklake.operators.sketches import SKETCH_BITS
 from pyspark.sql.types import ArrayType, StringType
 
 
+KEY_CHECKS = "check_name string, table_name string, key_columns array<string>, observed long, passed boolean"
+
+
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
@@ -126,4 +129,6 @@ def quality_report(tables: dict[str, DataFrame], checks: list[tuple[str, str, li
         for name, table, keys in checks
         if table in tables
     ]
+    if not frames:
+        return next(iter(tables.values())).sparkSession.createDataFrame([], KEY_CHECKS).select(*cols)
     return _union(frames)

@@ -154,9 +154,10 @@ def multi_brand_summary(products: DataFrame, events: DataFrame, targets: DataFra
 
     The settings table is a handful of rows, so it is broadcast to the
     product rows; every report shares one event aggregation and one join.
+    Without targets there are no rows.
     """
     fields = [r["target_field"] for r in targets.select("target_field").distinct().collect()]
-    tagged = None
+    tagged = None if fields else products.where(F.lit(False)).withColumn("report_name", F.lit(None).cast("string"))
     for field in fields:
         t = F.broadcast(targets.where(F.col("target_field") == F.lit(field)))
         part = products.join(t, products[field] == t["target_value"]).select("report_name", *products.columns)

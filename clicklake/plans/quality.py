@@ -63,13 +63,12 @@ def check_not_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
-    """Repeated key values per configured check of the stored product, event and user tables."""
+    """Repeated key values per configured check of the stored product, event and user tables; no rows without checks."""
     tables = _stored_lake(spark, root)
-    checks = [c for c in configured_checks(spark, root) if c[1] in tables]
-    frames = [q.unique_key_check(name, table, tables[table], keys) for name, table, keys in checks]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    out = spark.createDataFrame([], q.KEY_CHECKS)
+    for name, table, keys in configured_checks(spark, root):
+        if table in tables:
+            out = out.unionByName(q.unique_key_check(name, table, tables[table], keys))
     return out
 
 

@@ -62,3 +62,16 @@ def test_odd_brand_texts_round_trip_through_partitions(spark, tmp_path):
         got = sorted(stored.where(F.col("brand") == brand).select(*products.columns).collect(), key=str)
         want = sorted(products.where(F.col("brand") == brand).collect(), key=str)
         assert got == want, brand
+
+
+def test_empty_settings_give_empty_reports(spark, small_root, tmp_path):
+    from clicklake.plans import quality
+    from clicklake.sources.tables import read_table
+
+    for name in ("shop_events", "report_targets", "check_keys"):
+        table = read_table(spark, small_root, name)
+        (table if name == "shop_events" else table.limit(0)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    root = str(tmp_path)
+    assert batch.multi_brand_report_run(spark, root).count() == 0
+    assert quality.check_unique_key(spark, root).count() == 0
+    assert batch.run_brand_report(spark, root, brand="korvana").checks.count() == 0
