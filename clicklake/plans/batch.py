@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from clicklake.operators import lake
 from clicklake.operators import quality as q
+from clicklake.operators.relational import project_columns
 from clicklake.operators.summary import SUMMARY_KEYS, daily_summary_exact, to_double
 from clicklake.plans.lake_sql import CALENDAR_SQL, DEFAULT_BRAND_SQL, EVENTS_SQL, PRODUCTS_SQL, USERS_SQL, summary_sql
 from clicklake.session import work_dir
@@ -24,6 +25,7 @@ from clicklake.sources.files import (
     read_committed,
     scan_csv,
     scan_parquet,
+    scan_partitioned,
     sink_csv,
     sink_csv_single,
     sink_parquet,
@@ -174,7 +176,7 @@ def multi_brand_report_run(spark: SparkSession, root: str, out_root: str | None
     path = table_folder(out_root, "summaries")
     sink_parquet_partitioned(summary, path, ["report_name"])
     schema = StructType([StructField("report_name", StringType()), *SUMMARY_SCHEMA.fields])
-    return spark.read.schema(schema).parquet(path).select("report_name", *SUMMARY_KEYS, "total_sum")
+    return project_columns(scan_partitioned(spark, path, schema=schema), ["report_name", *SUMMARY_KEYS, "total_sum"])
 
 
 def events_by_day_store(spark: SparkSession, root: str, date: str = "2023-11-15", out_root: str | None = None) -> DataFrame:
@@ -184,9 +186,8 @@ def events_by_day_store(spark: SparkSession, root: str, date: str = "2023-11-15"
     path = table_folder(out_root, "event_calendar")
     sink_parquet_partitioned(cal, path, ["year", "month", "day"], spread_by=["event_time", "product_id"])
     y, m, d = (int(x) for x in date.split("-"))
-    back = spark.read.schema(cal.schema).parquet(path)
-    day = back.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-    return day.select(*lake.CALENDAR_COLUMNS)
+    on_day = (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d)
+    return project_columns(scan_partitioned(spark, path, on_day, cal.schema), lake.CALENDAR_COLUMNS)
 
 
 def brand_partitioned_products(spark: SparkSession, root: str, brand: str | None = None, out_root: str | None = None) -> DataFrame:
@@ -197,8 +198,8 @@ def brand_partitioned_products(spark: SparkSession, root: str, brand: str | None
     products = lake.product_table(raw_events(spark, root))
     path = table_folder(out_root, "product")
     sink_parquet_partitioned(products, path, ["brand"], spread_by=["product_id"])
-    back = spark.read.schema(products.schema).parquet(path)
-    return back.where(F.col("brand") == F.lit(brand)).select(*lake.PRODUCT_COLUMNS)
+    of_brand = scan_partitioned(spark, path, F.col("brand") == F.lit(brand), products.schema)
+    return project_columns(of_brand, lake.PRODUCT_COLUMNS)
 
 
 def raw_log_csv_roundtrip(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def scan_csv(
@@ -43,12 +44,16 @@ def scan_parquet(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return spark.read.format(fmt).load(path)
 
 
-def scan_partitioned(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+def scan_partitioned(
+    spark: SparkSession, root: str, where: Column | None = None, schema: StructType | None = None
+) -> DataFrame:
     """A partitioned table read from its root, so partition columns are kept.
 
-    A predicate on partition columns prunes folders at planning time.
+    A predicate on partition columns prunes folders at planning time. With
+    ``schema`` partition columns keep their types, which folder names don't
+    tell, and an empty table can be read.
     """
-    df = spark.read.parquet(root)
+    df = (spark.read.schema(schema) if schema else spark.read).parquet(root)
     return df if where is None else df.where(where)
 
 
