@@ -11,6 +11,7 @@ Where training has an order, each stretch of it has a plan of its own.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -61,8 +62,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = S
     return texts.mapInArrow(cut, PIECES)
 
 
-def best_filling(room: int, lengths: list[int], counts: dict[int, int], visits: int) -> dict[int, int]:
-    """The lengths, longest first, and how many of each, that leave the least of ``room`` empty.
+def best_filling(room: int, lengths: list[int], counts: dict[int, int], visits: int) -> tuple[dict[int, int], int]:
+    """The lengths, longest first, and how many of each, that leave the least of ``room`` empty; and branches visited.
 
     Branch and bound over ascending ``lengths`` with ``counts`` left of each.
     A branch takes some number of one length, most first, and goes on with the
@@ -90,31 +91,130 @@ def best_filling(room: int, lengths: list[int], counts: dict[int, int], visits:
                     return
 
     descend(room, len(lengths))
-    return best
+    return best, visits - left
 
 
-def plan_sequences(counts: dict[int, int], capacity: int, visits: int = 2000) -> list[tuple[dict[int, int], int]]:
-    """Fillings and how often each is used, so that every length in ``counts`` is placed as often as it occurs.
+def fewest_sequences(counts: dict[int, int], capacity: int) -> int:
+    """A number of sequences that no plan for ``counts`` can go below.
+
+    All tokens need room, and a sequence holds at most m pieces that are
+    longer than its (m + 1)th part.
+    """
+    bounds = [-(-sum(length * n for length, n in counts.items()) // capacity)]
+    for most in range(1, 8):
+        bounds.append(-(-sum(n for length, n in counts.items() if length * (most + 1) > capacity) // most))
+    return max(bounds)
 
-    A filling is how many pieces of each length share a sequence. Each step
-    completes a sequence around the longest length left, and repeats the
-    filling as often as the counts allow.
+
+def other_fillings(
+    best: dict[int, int], room: int, lengths: list[int], counts: dict[int, int], visits: int
+) -> tuple[list[dict[int, int]], int]:
+    """Undominated fillings of ``room`` but for ``best``, least waste first; and branches visited.
+
+    A filling is dominated if a piece left over fits beside it or in place of a
+    shorter one in it. The enumeration ends after ``visits`` branches.
+    """
+    found: list[tuple[int, dict[int, int]]] = []
+    taken: dict[int, int] = {}
+    left = visits
+
+    def dominated(waste: int) -> bool:
+        for length in (0, *taken):
+            longer = range(bisect_right(lengths, length), bisect_right(lengths, length + waste))
+            if any(counts[lengths[at]] > taken.get(lengths[at], 0) for at in longer):
+                return True
+        return False
+
+    def descend(rest: int, top: int) -> None:
+        nonlocal left
+        left -= 1
+        if taken != best and not dominated(rest):
+            found.append((rest, taken.copy()))
+        for at in range(bisect_right(lengths, rest, 0, top) - 1, -1, -1):
+            length = lengths[at]
+            for n in range(min(counts[length], rest // length), 0, -1):
+                if left <= 0:
+                    return
+                taken[length] = n
+                descend(rest - n * length, at)
+                del taken[length]
+
+    descend(room, len(lengths))
+    return [filling for _, filling in sorted(found, key=lambda f: f[0])], visits - left
+
+
+def complete_sequences(
+    counts: dict[int, int], capacity: int, visits: int, turns: dict[int, int] | None = None, below: int | None = None
+) -> tuple[list[tuple[dict[int, int], int]] | None, list[int], int]:
+    """A plan that completes a sequence around the longest length left, again and again.
+
+    Each step takes the filling that wastes least and repeats it as often as
+    the counts allow. A step in ``turns`` takes the n-th other one instead.
+
+    Returns the plan, the steps that had a choice, and the branches visited.
+    The plan is None where a step has no n-th other filling, and once it can't
+    need fewer than ``below`` sequences.
     """
     counts = {length: n for length, n in counts.items() if n}
-    lengths, plan = sorted(counts), []
+    lengths, plan, forks = sorted(counts), [], []
+    left, used, visited = sum(length * n for length, n in counts.items()), 0, 0
     while lengths:
+        if below is not None and used + -(-left // capacity) >= below:
+            return None, forks, visited
         longest = lengths[-1]
+        room = capacity - longest
         counts[longest] -= 1
-        others = best_filling(capacity - longest, lengths, counts, visits)
+        others, branches = best_filling(room, lengths, counts, visits)
+        visited += branches
+        turn = turns.get(len(plan), 0) if turns else 0
+        if turn:
+            choice, branches = other_fillings(others, room, lengths, counts, visits)
+            visited += branches
+            if turn > len(choice):
+                return None, forks, visited
+            others = choice[turn - 1]
+        if others:
+            forks.append(len(plan))
         counts[longest] += 1
         filling = {longest: 1 + others.pop(longest, 0), **others}
         times = min(counts[length] // n for length, n in filling.items())
         plan.append((filling, times))
+        used += times
         for length, n in filling.items():
             counts[length] -= n * times
+            left -= length * n * times
             if not counts[length]:
                 lengths.remove(length)
-    return plan
+    return plan, forks, visited
+
+
+def plan_sequences(
+    counts: dict[int, int], capacity: int, visits: int = 2000, effort: int = 100_000
+) -> list[tuple[dict[int, int], int]]:
+    """Fillings and how often each is used, so that every length in ``counts`` is placed as often as it occurs.
+
+    A filling is how many pieces of each length share a sequence. The first
+    plan always takes the filling that wastes least. While the best plan needs
+    more sequences than the lower bound, plans that take another filling at
+    some steps are tried, those nearest to the first plan first, and given up
+    where they can't be better. The search ends after ``effort`` branches
+    beyond the first plan; every plan places all pieces.
+    """
+    least = fewest_sequences(counts, capacity)
+    best, forks, _ = complete_sequences(counts, capacity, visits)
+    needs = sum(times for _, times in best)
+    waiting = deque({at: 1} for at in forks)
+    while waiting and needs > least and effort > 0:
+        turns = waiting.popleft()
+        last = max(turns)
+        plan, forks, visited = complete_sequences(counts, capacity, visits, turns, needs)
+        effort -= visited
+        if plan is not None:
+            best, needs = plan, sum(times for _, times in plan)
+        if last in forks:
+            waiting.append(turns | {last: turns[last] + 1})
+        waiting.extend(turns | {at: 1} for at in forks if at > last)
+    return best
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -127,6 +128,43 @@ def test_packing_many_short_pieces(spark):
     assert sum(times for _, times in plan) == -(-38_000 // 4096)
 
 
+def fewest_bins(pieces, capacity):
+    """The least number of bins, by trying every way to share them."""
+    best = len(pieces)
+
+    def place(at, bins):
+        nonlocal best
+        if len(bins) >= best:
+            return
+        if at == len(pieces):
+            best = len(bins)
+            return
+        for i, filled in enumerate(bins):
+            if filled + pieces[at] <= capacity:
+                place(at + 1, [*bins[:i], filled + pieces[at], *bins[i + 1 :]])
+        place(at + 1, [*bins, pieces[at]])
+
+    place(0, [])
+    return best
+
+
+def test_plans_need_the_fewest_sequences():
+    rng = random.Random(2)
+    for _ in range(150):
+        pieces = [rng.randrange(8, 60) for _ in range(9)]
+        plan = packing.plan_sequences(Counter(pieces), 100)
+        assert Counter(x for filling, times in plan for x, n in filling.items() for _ in range(n * times)) == Counter(pieces)
+        assert max(sum(x * n for x, n in filling.items()) for filling, _ in plan) <= 100
+        assert sum(times for _, times in plan) == fewest_bins(pieces, 100), pieces
+
+
+def test_plans_turn_from_the_fullest_sequence_where_others_need_its_pieces():
+    counts = {1366: 300, 1367: 300, 1365: 10, 2048: 5, 2049: 400, 1000: 50}
+    plan = packing.plan_sequences(counts, 4096)
+    assert sum(times for _, times in plan) <= 506  # filling each sequence as far as possible needs 518
+    assert all(sum(n * times for filling, times in plan if x in filling for n in [filling[x]]) == counts[x] for x in counts)
+
+
 def test_sequences_follow_the_stored_order(spark, tmp_path):
     """Documents stored against the order of their ids and lengths: sequences come in the order of storage."""
     rows = [(1000 - i, "a " * (150 + i % 3 * 20)) for i in range(300)]
