@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklake.llm.tables import byte_slices, read_table
+from clicklake.llm.tables import byte_slices, read_table, stored
 from clicklake.llm.tokens import SLICE_BYTES, tokenizer_path, word_encoder
 
 STEP = 1024  # lengths whose suffix sums are taken in one group
@@ -85,4 +85,5 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 def document_token_limits(spark: SparkSession, data_root: str) -> DataFrame:
     """Token totals and cut-offs of all documents for every context limit."""
-    return context_limits(length_histogram(read_table(spark, data_root, "documents"), tokenizer_path("byte_bpe_50k.json")))
+    counted = length_histogram(read_table(spark, data_root, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return context_limits(stored(counted, "document-lengths"))  # read twice, and costly to count
