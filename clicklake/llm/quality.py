@@ -156,7 +156,7 @@ def judged_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     weights, threshold = fit(docs, known.groupBy("doc_id").agg(F.min("quality").alias("good")))
     above = F.col("_worth") - threshold
     score = 1 / (1 + F.exp(-above) * ((1 - PREDICTED) / PREDICTED))
-    return weighed(docs, weights).withColumns({"_score": score, "_good": above >= 0}).drop("_worth")
+    return weighed(docs, weights).withColumn("_score", score).withColumn("_good", F.col("_score") >= PREDICTED).drop("_worth")
 
 
 @carries_columns("doc_id", "text")
