@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import wraps
 
@@ -65,8 +66,23 @@ def in_stored_order(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return rows.join(F.broadcast(files), "_file").select(*columns, (F.col("_first") + F.col("_at")).alias("position"))
 
 
+def give_back_memory() -> None:
+    """Return what this process has freed to the system.
+
+    Spark keeps a worker for later tasks, and its allocators would keep about
+    100 MB that a task's arrays took, beside the executor's own heap.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it, other C libraries don't
+    if trim:
+        trim(0)
+
+
 def byte_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int, rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most ``rows`` whose ``column`` holds about ``limit`` bytes; a longer text is alone."""
+    """The same rows in slices of at most ``rows`` whose ``column`` holds about ``limit`` bytes; a longer text is alone.
+
+    After the last one, memory that the task has freed is given back.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -76,6 +92,7 @@ def byte_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int, rows
         for a, b in zip(starts[:-1], starts[1:]):
             for first in range(a, b, rows):
                 yield batch.slice(first, min(rows, b - first))
+    give_back_memory()
 
 
 def offsets_of(column: pa.Array) -> np.ndarray:
