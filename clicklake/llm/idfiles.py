@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklake.llm.tables import byte_slices, read_table
-from clicklake.llm.tokens import SLICE_BYTES, crc32, tokenizer_path, with_end, word_encoder
+from clicklake.llm.tokens import crc32, tokenizer_path, with_end, word_encoder
 from clicklake.session import work_dir
 
 BLOCK = "shard int, block int, doc_ids array<long>, ends array<long>, first_symbol int, rules binary, symbols binary"
+BLOCK_BYTES = 4_000_000  # of text in a block
 ROUNDS = 6  # passes over a block; each replaces every pair that is frequent at that time
 RAREST = 24  # occurrences below which a pair gets no symbol
 BUCKETS = 20  # bits of the pair counters' index
@@ -106,7 +107,7 @@ def write_id_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> N
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(byte_slices(batches, "text", SLICE_BYTES)):
+        for number, batch in enumerate(byte_slices(batches, "text", BLOCK_BYTES, rows=10_000)):
             ids, bounds = with_end(*word_encoder(tokenizer).encode(batch.column("text")), end_id)
             first, rules, symbols = repair(ids, bounds[1:])
             row = {
@@ -126,8 +127,11 @@ BLOCK_ARROW = pa.schema(
 )
 
 
-def read_id_files(spark: SparkSession, path: str) -> DataFrame:
-    """doc_id, start (ids of all documents before it), n_tokens and ids_crc32, decoded from the files at ``path``."""
+def read_id_files(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:
+    """doc_id, start (ids of all documents before it), n_tokens and ids_crc32, decoded from the files at ``path``.
+
+    ``with_ids`` adds ``ids``, the document's token ids with the end id, for training.
+    """
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,11 +142,13 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
                 starts = np.r_[0, ends[:-1]]
                 ids = block.ids(0, len(ends))
                 sums = [crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                n = len(ends)
-                yield pa.RecordBatch.from_arrays(
-                    [value["doc_ids"].values, pa.array(starts + value["before"].as_py()), pa.array(ends - starts), pa.array(sums, pa.int64())],
-                    ["doc_id", "start", "n_tokens", "ids_crc32"],
-                ) if n else pa.RecordBatch.from_pylist([])
+                found = {
+                    "doc_id": value["doc_ids"].values, "start": pa.array(starts + value["before"].as_py()),
+                    "n_tokens": pa.array(ends - starts), "ids_crc32": pa.array(sums, pa.int64()),
+                }
+                if with_ids:
+                    found["ids"] = pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(ids.view(np.int32)))
+                yield pa.RecordBatch.from_pydict(found)
 
     files = spark.read.schema(BLOCK).parquet(path)
     sizes = files.select("shard", "block", F.element_at("ends", -1).alias("n"))
@@ -153,7 +159,8 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
     before = F.col("earlier") + F.coalesce(F.sum("n").over(inside), F.lit(0))
     starts = sizes.join(shards, "shard").select("shard", "block", before.alias("before"))
     blocks = files.join(starts, ["shard", "block"]).drop("shard", "block")
-    return blocks.mapInArrow(documents, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    columns = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return blocks.mapInArrow(documents, f"{columns}, ids array<int>" if with_ids else columns)
 
 
 def token_id_files(spark: SparkSession, data_root: str) -> DataFrame:

@@ -76,6 +76,8 @@ def test_id_files_round_trip(spark, docs, empty, tmp_path):
         want.append((doc, start, len(ids), crc(ids)))
         start += len(ids)
     assert got == want
+    for r in idfiles.read_id_files(spark, str(tmp_path / "ids"), with_ids=True).collect():
+        assert len(r["ids"]) == r["n_tokens"] and crc(r["ids"]) == r["ids_crc32"]
     idfiles.write_id_files(empty, tokenizer_path(BYTES), 0, str(tmp_path / "none"))
     assert idfiles.read_id_files(spark, str(tmp_path / "none")).count() == 0
 
