@@ -1,61 +1,31 @@
 """Live link from each purchase to the buyer's last look at the product.
 
-The stream is matched as of the purchase's time: per user and product, Spark's
-state store keeps the times of views and the purchases made so far. A purchase
-gets the latest view at or before it; a view that arrives late is tried against
-the purchases that are there already, and those it changes are written again.
+Views and purchases are stored as they arrive. A batch matches its purchases
+with all views so far, and the purchases of earlier batches with its own views.
+Each match is the latest view at or before the purchase among those compared,
+so the latest of a purchase's matches is the answer, in whatever order rows come.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clicklake.operators.visits import event_seconds
-from clicklake.streaming.jobs import latest_rows, raw_event_stream, run_updates
+from clicklake.streaming.jobs import earlier_batches, raw_event_stream, run_batches
 
 PURCHASE_KEY = ["event_time", "product_id", "user_id", "user_session"]
-STATE = "views array<long>, texts array<string>, sessions array<string>, times array<long>, viewed array<long>"
-UPDATES = "event_time string, product_id string, user_id string, user_session string, t long, viewed long"
-
-
-def last_views(views: list[int], times: list[int]) -> list[int | None]:
-    """The latest of the sorted ``views`` at or before each time."""
-    found = [bisect_right(views, t) for t in times]
-    return [views[i - 1] if i else None for i in found]
+PURCHASES = StructType([*[StructField(c, StringType()) for c in PURCHASE_KEY], StructField("t", LongType())])
+VIEWS = StructType([StructField("user_id", StringType()), StructField("product_id", StringType()), StructField("t", LongType())])
 
 
-def _match(key, frames, state):
-    import pandas as pd
-
-    user_id, product_id = (None if pd.isna(k) else k for k in key)
-    views, texts, sessions, times, viewed = map(list, state.get) if state.exists else ([], [], [], [], [])
-    known, views = set(zip(texts, sessions)), set(views)
-    for rows in frames:
-        for text, kind, session, t in zip(rows["event_time"], rows["event_type"], rows["user_session"], rows["t"]):
-            session = None if pd.isna(session) else session
-            if kind == "view":
-                views.add(int(t))
-            elif (text, session) not in known:
-                known.add((text, session))
-                texts.append(text), sessions.append(session), times.append(int(t)), viewed.append(-1)
-    views = sorted(views)
-    now = last_views(views if user_id is not None else [], times)
-    changed = [i for i, (old, new) in enumerate(zip(viewed, now)) if old != new]
-    state.update((views, texts, sessions, times, now))
-    yield pd.DataFrame(
-        {
-            "event_time": [texts[i] for i in changed],
-            "product_id": product_id,
-            "user_id": user_id,
-            "user_session": [sessions[i] for i in changed],
-            "t": [times[i] for i in changed],
-            "viewed": pd.array([now[i] for i in changed], "Int64"),
-        }
-    )
+def last_views(purchases: DataFrame, views: DataFrame) -> DataFrame:
+    """``purchases`` with ``viewed``, the time of the same user's latest view of the product at or before each, else NULL."""
+    rows = purchases.unionByName(views.withColumn("look", F.col("t")), allowMissingColumns=True)
+    order = Window.partitionBy("user_id", "product_id").orderBy("t", F.col("look").isNull())  # a view of the same second counts
+    seen = rows.withColumn("viewed", F.max("look").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return seen.where(F.col("look").isNull()).drop("look")
 
 
 def purchase_attribution(spark: SparkSession, source: str, out_root: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -63,16 +33,24 @@ def purchase_attribution(spark: SparkSession, source: str, out_root: str, files_
 
     Repeated rows of a purchase count once. ``viewed_at`` and
     ``seconds_since_view`` are NULL while no view at or before the purchase
-    has arrived, and for purchases without a user. No row is too late, so the
-    state store holds all views; let it be RocksDB, which keeps them on disk.
+    has arrived, and for purchases without a user.
     """
-    rows = raw_event_stream(spark, source, files_per_trigger).select(
-        "event_time", "event_type", "product_id", "user_id", "user_session", event_seconds().alias("t")
-    )
-    rows = rows.where(F.col("t").isNotNull() & F.col("product_id").isNotNull() & F.col("event_type").isin("view", "purchase"))
-    updates = rows.groupBy("user_id", "product_id").applyInPandasWithState(_match, UPDATES, STATE, "update", GroupStateTimeout.NoTimeout)
-    run_updates(updates, f"{out_root}/purchases", f"{out_root}/_checkpoints/purchases")
-    current = latest_rows(spark, f"{out_root}/purchases", PURCHASE_KEY)
+    stored_views, stored_purchases = f"{out_root}/views", f"{out_root}/purchases"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = batch.where(F.col("product_id").isNotNull()).withColumn("t", event_seconds()).where(F.col("t").isNotNull())
+        views = rows.where((F.col("event_type") == "view") & F.col("user_id").isNotNull()).select(*VIEWS.names).distinct()
+        views.write.mode("overwrite").parquet(f"{stored_views}/batch_id={batch_id}")
+        views = session.read.schema(VIEWS).parquet(f"{stored_views}/batch_id={batch_id}")
+        purchases = rows.where(F.col("event_type") == "purchase").select(*PURCHASES.names).distinct()
+        before = earlier_batches(session, stored_purchases, PURCHASES, batch_id).distinct()
+        matched = last_views(purchases, views.unionByName(earlier_batches(session, stored_views, VIEWS, batch_id)))
+        corrected = last_views(before, views).where(F.col("viewed").isNotNull())
+        matched.unionByName(corrected).write.mode("overwrite").parquet(f"{stored_purchases}/batch_id={batch_id}")
+
+    run_batches(raw_event_stream(spark, source, files_per_trigger), write, f"{out_root}/_checkpoints/purchases")
+    current = spark.read.parquet(stored_purchases).groupBy(*PURCHASE_KEY, "t").agg(F.max("viewed").alias("viewed"))
     return current.select(
         *PURCHASE_KEY,
         F.timestamp_seconds("viewed").alias("viewed_at"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicklake.operators.lake import merged_events
 from clicklake.operators.visits import gap_visits
 from clicklake.sources.tables import RAW_COLUMNS
-from clicklake.streaming import attribution, visits
+from clicklake.streaming import attribution, jobs, visits
 
 SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS)
 
@@ -64,3 +64,17 @@ def test_late_views_correct_stored_purchases(spark, tmp_path):
     land(spark, source, [row(10, "12:00:00", session=None), row(1, "12:00:00", product="p2"), row(10, "12:00:00", "purchase")])
     assert run() == {mine: 0, other: 9 * 86400, nobody: None}
     assert run() == {mine: 0, other: 9 * 86400, nobody: None} and unknown not in run()
+
+
+def test_stored_tables_are_the_only_memory_of_rows(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for rows in BATCHES:
+        land(spark, source, rows)
+        distinct = jobs.dedup_events(spark, source, out)
+        found = jobs.user_visits(spark, source, out)
+        attribution.purchase_attribution(spark, source, out)
+    every = spark.createDataFrame(sum(BATCHES, []), SCHEMA)
+    assert sorted(distinct.collect(), key=str) == sorted(every.distinct().collect(), key=str)
+    want = gap_visits(merged_events(every, price=False, labels=False))
+    assert sorted(found.collect(), key=str) == sorted(want.collect(), key=str)
+    assert not list((tmp_path / "out" / "_checkpoints").glob("*/state"))  # nothing that grows with the log is held in memory
