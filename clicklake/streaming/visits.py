@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clicklake.operators.visits import GAP_SECONDS, event_seconds, linked_visits
 from clicklake.sources.files import is_committed
-from clicklake.streaming.jobs import raw_event_stream
+from clicklake.streaming.jobs import raw_event_stream, run_batches
 
 HORIZON_SECONDS = 3 * 24 * 60 * 60
 PART_KEY = ["user_id", "user_session", "bucket"]
@@ -85,12 +85,5 @@ def user_visits_bounded(
         parts.where(~recent).write.mode("overwrite").parquet(f"{out_root}/stored/batch_id={batch_id}")
         parts.unpersist()
 
-    query = (
-        raw_event_stream(spark, source, files_per_trigger)
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", f"{out_root}/_checkpoints/visits")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    run_batches(raw_event_stream(spark, source, files_per_trigger), write, f"{out_root}/_checkpoints/visits")
     return current_visits(spark, out_root)
