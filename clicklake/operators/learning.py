@@ -331,16 +331,21 @@ SEGMENT_FEATURES = [
 
 
 def user_features(events: DataFrame) -> DataFrame:
-    """Browsing and buying features per user."""
+    """Browsing and buying features per user.
+
+    Distinct sessions, products and days are gathered in sets, which a user
+    has few of; counting them as distinct values would copy every event thrice.
+    """
+    distinct = lambda c: F.size(F.collect_set(c)).cast("double")
     rows = events.where(F.col("user_id").isNotNull()).withColumn("event_date", event_date("event_time"))
     return rows.groupBy("user_id").agg(
         F.count(F.lit(1)).cast("double").alias("events"),
         F.count_if(_is("view")).cast("double").alias("views"),
         F.count_if(_is("cart")).cast("double").alias("carts"),
         F.count_if(_is("purchase")).cast("double").alias("purchases"),
-        F.count_distinct("user_session").cast("double").alias("sessions"),
-        F.count_distinct("product_id").cast("double").alias("products"),
-        F.count_distinct("event_date").cast("double").alias("active_days"),
+        distinct("user_session").alias("sessions"),
+        distinct("product_id").alias("products"),
+        distinct("event_date").alias("active_days"),
         F.coalesce(F.avg(F.when(_is("view"), F.col("price").cast("double"))), F.lit(0.0)).alias("mean_view_price"),
         F.coalesce(F.sum(F.when(_is("purchase"), F.col("price"))).cast("double"), F.lit(0.0)).alias("spend"),
     )
@@ -348,7 +353,7 @@ def user_features(events: DataFrame) -> DataFrame:
 
 def intent_segments(events: DataFrame, k: int = 5) -> DataFrame:
     """Users clustered into ``k`` segments by log-scaled, standardised behaviour features."""
-    feats = user_features(events)
+    feats = user_features(events).checkpoint()  # every training round reads them
     logged = feats.select("user_id", *SEGMENT_FEATURES, *[F.log1p(c).alias(f"log_{c}") for c in SEGMENT_FEATURES])
     pipeline = Pipeline(
         stages=[

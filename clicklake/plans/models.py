@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicklake.operators import lake, learning
 from clicklake.sources.tables import raw_events
 
 
-def _merged(spark: SparkSession, root: str, price: bool = True, labels: bool = True) -> DataFrame:
-    return lake.merged_events(raw_events(spark, root), price=price, labels=labels)
+def _merged(spark: SparkSession, root: str, price: bool = True, labels: bool = True, by: str | None = None) -> DataFrame:
+    """Merged events; with ``by`` those that have this id, dealt out by it once for all that is then worked out per id."""
+    raw = raw_events(spark, root)
+    if by:
+        raw = raw.where(F.col(by).isNotNull()).repartition(by)
+    return lake.merged_events(raw, price=price, labels=labels)
 
 
 def session_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
@@ -34,4 +39,4 @@ def daily_category_view_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def user_purchase_intent_segments(spark: SparkSession, root: str) -> DataFrame:
     """Users in five learned behaviour segments, with their features."""
-    return learning.intent_segments(_merged(spark, root, labels=False))
+    return learning.intent_segments(_merged(spark, root, labels=False, by="user_id"))
