@@ -77,9 +77,7 @@ def daily_summary_exact(
         selective = where is not None
     if selective:
         prices = prices.checkpoint()
-        ids = prices.select("product_id").distinct()
-        if ids.count() <= key_limit:
-            events = events.join(F.broadcast(ids), "product_id", "left_semi")
+        events = events_of_few(events, prices.select("product_id").distinct(), key_limit)
     counts = daily_event_counts(events)
     return (
         prices.join(counts, "product_id")
@@ -88,6 +86,11 @@ def daily_summary_exact(
     )
 
 
+def events_of_few(events: DataFrame, ids: DataFrame, key_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Only the events of the distinct product ``ids`` if these are few enough to broadcast, else all events."""
+    return events.join(F.broadcast(ids), "product_id", "left_semi") if ids.count() <= key_limit else events
+
+
 def to_double(df: DataFrame, *amounts: str) -> DataFrame:
     """Turn exact decimal amounts into doubles, keeping column order."""
     return df.select(*[F.col(c).cast("double").alias(c) if c in amounts else F.col(c) for c in df.columns])
