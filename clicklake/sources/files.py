@@ -99,9 +99,13 @@ def sink_csv_single(df: DataFrame, path: str) -> None:
     _csv_writer(df.repartition(1)).csv(path)
 
 
-def sink_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a folder with headed CSV files, one per partition."""
-    _csv_writer(df).csv(path)
+def sink_csv(df: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
+    """Overwrite a folder with headed CSV files, at least one per partition.
+
+    No file gets more than ``rows_per_file`` rows, since files whose texts may
+    hold line breaks are read whole.
+    """
+    _csv_writer(df).option("maxRecordsPerFile", rows_per_file).csv(path)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
