@@ -10,10 +10,12 @@ global k-means cannot express.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -132,6 +134,7 @@ def purchase_propensity(events: DataFrame, open_seconds: int = OPEN_SECONDS) ->
 # ----------------------------------------------------------- recommendations
 
 INTERACTION_WEIGHTS = {"view": 1.0, "cart": 3.0, "purchase": 5.0}
+BLOCK_USERS, BLOCK_PRODUCTS = 1024, 4096  # whose scores are worked out together
 
 
 def dense_ids(values: DataFrame, column: str, index: str) -> DataFrame:
@@ -147,14 +150,92 @@ def dense_ids(values: DataFrame, column: str, index: str) -> DataFrame:
     return numbered.select(column, (F.col("_position") - 1).cast("int").alias(index)).checkpoint()
 
 
+def _squares(features: str):
+    return F.aggregate(F.col(features), F.lit(0.0), lambda total, x: total + x * x)
+
+
+def _blocks(rows: DataFrame, order: list, size: int, name: str, bound) -> DataFrame:
+    """``rows`` in lists of ``size`` that follow each other in ``order``, each with its ``bound``."""
+    block = F.floor((F.col("_position") - 1) / size).alias("block")
+    held = F.collect_list(F.struct(*rows.columns)).alias(name)
+    parts = rows.sparkSession.sparkContext.defaultParallelism * 4
+    return number_in_order(rows, order, "_position").groupBy(block).agg(held, bound).repartition(parts, "block").checkpoint()
+
+
+def _best_in_blocks(pairs: DataFrame, k: int) -> DataFrame:
+    """For each pair of a user block and a product block, each user's ``k`` best unseen products (u, i, score).
+
+    Products below a user's ``floor`` are left out; of equal scores the smaller ``i`` comes first.
+    """
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for users, products in zip(batch.column("users"), batch.column("products")):
+                users, products = users.values, products.values
+                ids = products.field("i").to_numpy()
+                order = np.argsort(ids)
+                ids = ids[order]
+                factors = products.field("features").flatten().to_numpy().reshape(len(ids), -1)[order]
+                scores = users.field("features").flatten().to_numpy().reshape(len(users), -1) @ factors.T
+                seen = users.field("seen")
+                who, what = np.repeat(np.arange(len(users)), seen.value_lengths().to_numpy()), seen.flatten().to_numpy()
+                at = np.minimum(np.searchsorted(ids, what), len(ids) - 1)
+                known = ids[at] == what
+                scores[who[known], at[known]] = -np.inf
+                floor = users.field("floor").to_numpy().copy()
+                crowded = np.flatnonzero(np.count_nonzero(scores >= floor[:, None], axis=1) > k)
+                if len(crowded):
+                    floor[crowded] = np.partition(scores[crowded], -k, axis=1)[:, -k]
+                row, column = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
+                score = scores[row, column]
+                ranked = np.lexsort((column, -score, row))
+                row, column, score = row[ranked], column[ranked], score[ranked]
+                keep = np.arange(len(row)) - np.searchsorted(row, row) < k
+                found = [users.field("u").to_numpy()[row[keep]], ids[column[keep]], score[keep]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["u", "i", "score"])
+
+    return pairs.select("users", "products").mapInArrow(best, "u int, i int, score float")
+
+
+def best_unseen(users: DataFrame, products: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` products of largest factor product among those not in ``seen`` (u, i): u, i, score, rank.
+
+    ``users`` and ``products`` are factors (id, features). A score is at most
+    the product of both lengths. So the products with the longest factors are
+    scored first, and the user's k-th best of them tells how long another
+    product's factors must be to matter. Users are grouped by that length, and
+    a group meets only the blocks of products that reach it.
+    """
+    length = F.sqrt(_squares("features"))
+    listed = seen.groupBy("u").agg(F.collect_set("i").alias("seen"))
+    users = users.select(F.col("id").alias("u"), "features").join(listed, "u", "left").select(
+        "u", "features", F.coalesce("seen", F.array().cast("array<int>")).alias("seen")
+    )
+    products = products.select(F.col("id").alias("i"), "features", length.alias("length"))
+    blocks = _blocks(products, [F.desc("length"), F.asc("i")], BLOCK_PRODUCTS, "products", F.max("length").alias("reach"))
+    anyone = users.withColumn("floor", F.lit(float("-inf")).cast("float"))
+    everyone = _blocks(anyone, [F.asc("u")], BLOCK_USERS, "users", F.lit(0.0).alias("need"))
+    longest = blocks.where(F.col("block") == 0).select("products")
+    first = _best_in_blocks(everyone.crossJoin(F.broadcast(longest)), k).checkpoint()
+    floors = first.groupBy("u").agg(F.when(F.count("i") >= k, F.min("score")).alias("floor"))
+    need = F.coalesce(F.try_divide(F.greatest("floor", F.lit(0.0)), length), F.lit(0.0))
+    bounded = users.join(floors, "u", "left").select(
+        "u", "features", "seen", F.coalesce("floor", F.lit(float("-inf"))).cast("float").alias("floor"), need.alias("need")
+    )
+    groups = _blocks(bounded, [F.desc("need"), F.asc("u")], BLOCK_USERS, "users", F.min("need").alias("need"))
+    others = blocks.where(F.col("block") > 0).select("products", "reach")
+    reached = F.col("reach") >= F.col("need") * (1 - 1e-5)  # scores are rounded
+    found = first.unionByName(_best_in_blocks(groups.join(others, reached), k))
+    order = Window.partitionBy("u").orderBy(F.desc("score"), F.asc("i"))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+
 def recommend_products(events: DataFrame, k: int = 10, rank: int = 16, iterations: int = 10) -> DataFrame:
     """Ten products per user that the user never interacted with, best first.
 
-    Implicit-feedback ALS on weighted views, carts and purchases. To return
-    exactly ``k`` unseen products (when that many exist), users are grouped
-    by how many products they have seen: each group asks the model for
-    ``k`` plus the group's largest seen count, then seen products are
-    removed. Group sizes double, so there are few groups.
+    Implicit-feedback ALS on weighted views, carts and purchases gives factors
+    of users and products; every user gets exactly ``k`` unseen products when
+    that many exist.
     """
     weight = F.create_map(*[x for t, w in INTERACTION_WEIGHTS.items() for x in (F.lit(t), F.lit(w))])
     rows = events.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).withColumn(
@@ -169,18 +250,7 @@ def recommend_products(events: DataFrame, k: int = 10, rank: int = 16, iteration
         regParam=0.05, alpha=2.0, seed=SEED, coldStartStrategy="drop", nonnegative=True,
     )
     model = als.fit(data.where(F.col("strength") > 0))
-    seen = data.groupBy("u").agg(F.count(F.lit(1)).alias("n_seen"))
-    tiered = seen.withColumn("ask", F.pow(F.lit(2), F.ceil(F.log2(F.col("n_seen") + k))).cast("int"))
-    asks = sorted(r["ask"] for r in tiered.select("ask").distinct().collect())
-    recs = None
-    for ask in asks:
-        subset = tiered.where(F.col("ask") == ask).select("u")
-        part = model.recommendForUserSubset(subset, ask).select("u", F.explode("recommendations").alias("r"))
-        recs = part if recs is None else recs.unionByName(part)
-    flat = recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").alias("score"))
-    unseen = flat.join(data.select("u", "i"), ["u", "i"], "left_anti")
-    order = Window.partitionBy("u").orderBy(F.desc("score"), F.asc("i"))
-    top = unseen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    top = best_unseen(model.userFactors, model.itemFactors, data.select("u", "i"), k)
     return top.join(users, "u").join(items, "i").select(
         "user_id", F.col("rank").cast("int").alias("rank"), "product_id", F.col("score").cast("double").alias("score")
     )

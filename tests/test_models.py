@@ -28,6 +28,26 @@ def test_recommendations_are_unseen_and_ranked(spark, small_root):
         assert sorted(r["ranks"]) == list(range(1, r["n"] + 1))
 
 
+def test_best_unseen_products_equal_a_full_search(spark, monkeypatch):
+    monkeypatch.setattr(learning, "BLOCK_USERS", 16)
+    monkeypatch.setattr(learning, "BLOCK_PRODUCTS", 32)
+    rng = np.random.default_rng(5)
+    users, products = rng.integers(0, 4, (70, 4)), rng.integers(0, 4, (300, 4)) * rng.integers(1, 9, (300, 1))  # many ties
+    users[3] = 0
+    seen = {(u, i) for u, i in rng.integers(0, (70, 300), (900, 2)).tolist()} | {(5, i) for i in range(295)}
+    frame = lambda values: spark.createDataFrame([(n, v) for n, v in enumerate(values.astype(float).tolist())], "id int, features array<float>")
+    scored = []
+    search = learning._best_in_blocks
+    monkeypatch.setattr(learning, "_best_in_blocks", lambda pairs, k: scored.append(pairs.count()) or search(pairs, k))
+    found = learning.best_unseen(frame(users), frame(products), spark.createDataFrame(sorted(seen), "u int, i int"), 10)
+    expected = set()
+    for u, scores in enumerate((users @ products.T).tolist()):
+        best = sorted((-s, i) for i, s in enumerate(scores) if (u, i) not in seen)[:10]
+        expected |= {(u, rank, i, -s) for rank, (s, i) in enumerate(best, 1)}
+    assert {(r["u"], r["rank"], r["i"], r["score"]) for r in found.collect()} == expected
+    assert sum(scored) < 5 * 10  # pairs of blocks, of which a full search scores all
+
+
 def test_kmeans_1d_separates_clear_groups():
     values = np.array([1.0, 1.1, 0.9, 10.0, 10.5, 100.0, 101.0, 99.0])
     labels, centers = learning.kmeans_1d(values, 3)
