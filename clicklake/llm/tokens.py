@@ -9,6 +9,8 @@ Letters and the full stop, comma or line break after them are cut too: they
 never share a token either, and the words left are far fewer. Some letters
 aren't cut from what follows, since the tokenizer's normalizer turns them into
 a letter and a mark, and the mark may belong with the punctuation.
+New words of plain letters go to the tokenizer's model directly, since its
+normalizer and pre-tokenizer only turn them into other letters one by one.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import os
 import re
 import unicodedata
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +31,9 @@ START = "\ue000"  # begins a piece that has no space before it
 HELD = "\ue001"  # stands for a space that must not be cut at
 BETWEEN = " 0"  # one token that no piece without digits holds
 UNSAFE = re.compile(rf"^$|[\d<{HELD}]|^{START}\w")  # pieces that are encoded alone
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")  # letters that never merge with the next one when normalized
 SLICE_BYTES = 1_000_000
+CAPACITY = 300_000  # words that an encoder keeps
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -44,19 +49,37 @@ def marked_letters(tokenizer: Tokenizer) -> str:
     return "".join(c for c in letters if not tokenizer.normalizer.normalize_str(c)[-1:].isalpha())
 
 
+def letter_codes(tokenizer: Tokenizer) -> tuple[str, dict[int, str]] | None:
+    """What the tokenizer's model reads for the space before a word, and for each of its plain letters.
+
+    None if the model doesn't get such words whole and letter by letter.
+    """
+
+    def split(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+    letters = "".join(c for c in map(chr, range(0x100)) if LETTERS.match(c))
+    codes = {ord(c): "".join(split(c)) for c in letters}
+    space = "".join(split(" a")).removesuffix(codes[ord("a")])
+    added = any(LETTERS.fullmatch(t.content.strip()) for t in tokenizer.get_added_tokens_decoder().values())
+    return None if added or split(" " + letters) != [space + letters.translate(codes)] else (space, codes)
+
+
 class WordEncoder:
     """Encodes texts by way of a bounded cache of words.
 
-    ``capacity`` is the number of words kept; a full cache is emptied, which
-    costs time and changes no result.
+    ``capacity`` is the number of words kept; a full cache is emptied but for
+    the words of the texts at hand, which costs time and changes no result.
     """
 
-    def __init__(self, path: str, capacity: int = 300_000):
+    def __init__(self, path: str, capacity: int = CAPACITY):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         self.tokenizer = Tokenizer.from_file(path)
         self.capacity = capacity
         self.known: dict[str, bytes] = {}
         self.marked = marked_letters(self.tokenizer)
+        self.letters = letter_codes(self.tokenizer)
         between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.between = between[0] if len(between) == 1 else None
 
@@ -65,7 +88,16 @@ class WordEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: fifty in one call with a number between them, those with digits or held spaces alone."""
+        """Encode new pieces: plain words by the model, others fifty in one call with a number between them.
+
+        Pieces with digits or held spaces are encoded alone.
+        """
+        if self.letters:
+            (space, codes), tokenize = self.letters, self.tokenizer.model.tokenize
+            words = list(filter(LETTERS.fullmatch, pieces))
+            for word in words:
+                self.known[word] = array("I", [t.id for t in tokenize(space + word.translate(codes))]).tobytes()
+            pieces = [p for p in pieces if p not in self.known]
         alone = [p for p in pieces if self.between is None or UNSAFE.search(p)]
         texts = [p[1:] if p[:1] == START else " " + p for p in alone]
         self.known.update(zip(alone, self._plain([t.replace(HELD, " ") for t in texts])))
@@ -96,11 +128,14 @@ class WordEncoder:
             texts = pc.replace_substring_regex(texts, rf"([{self.marked}]) {START}([.,\n])", r"\1\2")
         pieces = pc.split_pattern(pc.binary_join_element_wise(pa.scalar(START, texts.type), texts, pa.scalar("", texts.type)), " ")
         coded = pc.dictionary_encode(pieces.flatten())
-        words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self.known) > self.capacity:
-            self.known.clear()
-        self._learn([w for w in words if w not in self.known])
-        found = [self.known[w] for w in words]
+        words, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        found = list(map(self.known.get, words))
+        new = [w for w, x in zip(words, found) if x is None]
+        if new:
+            if len(self.known) > self.capacity:
+                self.known = {w: x for w, x in zip(words, found) if x is not None}
+            self._learn(new)
+            found = [self.known[w] if x is None else x for w, x in zip(words, found)]
         ids = np.frombuffer(b"".join(found), "<u4")
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         first = np.cumsum(size) - size
@@ -112,9 +147,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, capacity: int = CAPACITY) -> WordEncoder:
     """The process's encoder of one tokenizer file."""
-    return WordEncoder(path)
+    return WordEncoder(path, capacity)
 
 
 def with_end(ids: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -267,3 +267,13 @@ def test_features_of_long_texts_are_counted_in_parts(monkeypatch):
     whole = quality.features(texts)
     monkeypatch.setattr(quality, "PART_BYTES", 7)
     assert (quality.features(texts) == whole).all()
+
+
+def test_full_word_cache_keeps_the_words_at_hand():
+    encoder = WordEncoder(tokenizer_path(WORDS), capacity=2)
+    encoder.encode(pa.array(["x some plain words"]))
+    learn, learned = encoder._learn, []
+    encoder._learn = lambda pieces: learned.extend(pieces) or learn(pieces)
+    ids, _ = encoder.encode(pa.array(["x some plain words Größer"]))
+    assert learned == ["Größer"]
+    assert ids.tolist() == encoder.tokenizer.encode("x some plain words Größer", add_special_tokens=False).ids
