@@ -25,6 +25,7 @@ BLOCK_BYTES = 4_000_000  # of text in a block
 ROUNDS = 6  # passes over a block; each replaces every pair that is frequent at that time
 RAREST = 24  # occurrences below which a pair gets no symbol
 BUCKETS = 20  # bits of the pair counters' index
+KNOWN_WORDS = 700_000  # that a worker keeps the ids of, some 130 MB; blocks share more words than a smaller cache holds
 
 
 def repair(ids: np.ndarray, ends: np.ndarray, rounds: int = ROUNDS, rarest: int = RAREST) -> tuple[int, np.ndarray, np.ndarray]:
@@ -41,11 +42,15 @@ def repair(ids: np.ndarray, ends: np.ndarray, rounds: int = ROUNDS, rarest: int
     rules: list[np.ndarray] = []
     made = 0
     for _ in range(rounds):
-        key = (seq[:-1] << 32) | seq[1:]
-        bucket = ((key.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKETS)).astype(np.int64)
+        key = seq[:-1] << 32
+        key |= seq[1:]
+        bucket = key.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        bucket >>= np.uint64(64 - BUCKETS)
+        bucket = bucket.view(np.int64)
         pair = np.zeros(1 << BUCKETS, np.int64)
         pair[bucket] = key
-        usable = (pair[bucket] == key) & ~last[:-1]
+        usable = pair[bucket] == key
+        usable &= ~last[:-1]
         count = np.bincount(bucket[usable], minlength=1 << BUCKETS)
         chosen = np.flatnonzero(count >= rarest)
         if len(chosen) > room - made:
@@ -54,7 +59,9 @@ def repair(ids: np.ndarray, ends: np.ndarray, rounds: int = ROUNDS, rarest: int
             break
         symbol = np.zeros(1 << BUCKETS, np.int64)
         symbol[chosen] = first + made + np.arange(len(chosen))
-        at = np.flatnonzero(usable & (symbol[bucket] > 0))
+        frequent = symbol > 0
+        usable &= frequent[bucket]
+        at = np.flatnonzero(usable)
         run = np.r_[True, np.diff(at) != 1]
         start = np.maximum.accumulate(np.where(run, np.arange(len(at)), 0))
         at = at[(np.arange(len(at)) - start) % 2 == 0]  # of overlapping pairs every other one
@@ -108,7 +115,7 @@ def write_id_files(docs: DataFrame, tokenizer: str, end_id: int, path: str) -> N
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(byte_slices(batches, "text", BLOCK_BYTES, rows=10_000)):
-            ids, bounds = with_end(*word_encoder(tokenizer).encode(batch.column("text")), end_id)
+            ids, bounds = with_end(*word_encoder(tokenizer, KNOWN_WORDS).encode(batch.column("text")), end_id)
             first, rules, symbols = repair(ids, bounds[1:])
             row = {
                 "shard": batch.column("shard")[0].as_py(), "block": number, "doc_ids": batch.column("doc_id").to_pylist(),
