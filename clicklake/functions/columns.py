@@ -76,7 +76,7 @@ def event_timestamp(event_time: str | Column = "event_time") -> Column:
     """
     head = F.substring(_col(event_time), 1, 19)
     utc = F.concat(F.translate(head, "/", "-"), F.lit("Z"))
-    return F.when(head.rlike(_DATE_TIME), F.try_to_timestamp(utc, F.lit("yyyy-MM-dd HH:mm:ssX")))
+    return F.when(head.rlike(_DATE_TIME), utc.try_cast("timestamp"))
 
 
 def utc_hour(event_time: str | Column = "event_time") -> Column:
