@@ -5,10 +5,11 @@ Texts are cut before single spaces, the distinct pieces go through the
 tokenizer, and their ids are put together again. The cut is exact for
 tokenizers that never join a non-space character and a following space in one
 token, which holds for byte-level BPE and for BPE that drops white space.
-Letters and the full stop, comma or line break after them are cut too: they
-never share a token either, and the words left are far fewer. Some letters
-aren't cut from what follows, since the tokenizer's normalizer turns them into
-a letter and a mark, and the mark may belong with the punctuation.
+Letters and the punctuation or line break after them are cut too: they never
+share a token either, and the words left are far fewer. Some letters aren't cut
+from what follows, since the tokenizer's normalizer turns them into a letter and
+a mark, and the mark may belong with the punctuation. Where white space is
+dropped, line breaks are also cut from the letters after them.
 New words of plain letters go to the tokenizer's model directly, since its
 normalizer and pre-tokenizer only turn them into other letters one by one.
 """
@@ -27,13 +28,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from clicklake.llm.tables import offsets_of
+
 START = "\ue000"  # begins a piece that has no space before it
 HELD = "\ue001"  # stands for a space that must not be cut at
+PUNCTUATION = "\n!\"#$%&'()*+,-./:;=?@[\\]^`{}~"  # what letters before it are cut from
+BLANKS = ["a1.", " a1.", "a 1.", "a1 .", "a1. ", "\na\n 1\t\n.  "]  # encode alike if white space is dropped
 BETWEEN = " 0"  # one token that no piece without digits holds
 UNSAFE = re.compile(rf"^$|[\d<{HELD}]|^{START}\w")  # pieces that are encoded alone
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")  # letters that never merge with the next one when normalized
-SLICE_BYTES = 1_000_000
-CAPACITY = 300_000  # words that an encoder keeps
+SLICE_BYTES = 2_000_000
+CAPACITY = 400_000  # words that an encoder keeps
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -69,8 +74,9 @@ def letter_codes(tokenizer: Tokenizer) -> tuple[str, dict[int, str]] | None:
 class WordEncoder:
     """Encodes texts by way of a bounded cache of words.
 
-    ``capacity`` is the number of words kept; a full cache is emptied but for
-    the words of the texts at hand, which costs time and changes no result.
+    About ``capacity`` words are kept, in two halves. When the newer half is
+    full, it replaces the older one, whose words are gone unless they were met
+    since. They are encoded again when needed.
     """
 
     def __init__(self, path: str, capacity: int = CAPACITY):
@@ -78,8 +84,13 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.capacity = capacity
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.marked = marked_letters(self.tokenizer)
         self.letters = letter_codes(self.tokenizer)
+        self.drops_blanks = len({tuple(e.ids) for e in self.tokenizer.encode_batch_fast(BLANKS, add_special_tokens=False)}) == 1
+        self.folds = self.letters is not None and all(c == self.letters[1][ord(chr(x).lower())] for x, c in self.letters[1].items())
+        added = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.ends = "[" + re.escape("".join(c for c in PUNCTUATION if c not in added)) + "]"
         between = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
         self.between = between[0] if len(between) == 1 else None
 
@@ -96,7 +107,8 @@ class WordEncoder:
             (space, codes), tokenize = self.letters, self.tokenizer.model.tokenize
             words = list(filter(LETTERS.fullmatch, pieces))
             for word in words:
-                self.known[word] = array("I", [t.id for t in tokenize(space + word.translate(codes))]).tobytes()
+                found = self.known.get(word.lower()) if self.folds else None
+                self.known[word] = found or array("I", [t.id for t in tokenize(space + word.translate(codes))]).tobytes()
             pieces = [p for p in pieces if p not in self.known]
         alone = [p for p in pieces if self.between is None or UNSAFE.search(p)]
         texts = [p[1:] if p[:1] == START else " " + p for p in alone]
@@ -117,33 +129,34 @@ class WordEncoder:
         if pc.any(private).as_py():
             found = self._plain(texts.to_pylist())
             return np.frombuffer(b"".join(found), "<u4"), np.r_[0, np.cumsum([len(x) // 4 for x in found])].astype(np.int64)
-        held = pc.match_substring_regex(texts, r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] ")
-        if pc.any(held).as_py():
+        held = None if self.drops_blanks else pc.match_substring_regex(texts, r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}] ")
+        if held is not None and pc.any(held).as_py():
             values = texts.to_pylist()
             for i in np.flatnonzero(held.to_numpy(zero_copy_only=False)):
                 values[i] = re.sub(r"(?<=\s) ", HELD, values[i])
             texts = pa.array(values, pa.large_string())
-        texts = pc.replace_substring_regex(texts, r"(\pL)([.,\n])", rf"\1 {START}\2")
+        texts = pc.replace_substring_regex(texts, rf"(\pL)({self.ends})", rf"\1 {START}\2")
         if self.marked and pc.any(pc.match_substring_regex(texts, f"[{self.marked}]")).as_py():
-            texts = pc.replace_substring_regex(texts, rf"([{self.marked}]) {START}([.,\n])", r"\1\2")
-        pieces = pc.split_pattern(pc.binary_join_element_wise(pa.scalar(START, texts.type), texts, pa.scalar("", texts.type)), " ")
+            texts = pc.replace_substring_regex(texts, rf"([{self.marked}]) {START}({self.ends})", r"\1\2")
+        if self.drops_blanks:
+            texts = pc.replace_substring_regex(texts, r"\n(\pL)", "\n \\1")
+        else:
+            texts = pc.binary_join_element_wise(pa.scalar(START, texts.type), texts, pa.scalar("", texts.type))
+        pieces = pc.split_pattern(texts, " ")
         coded = pc.dictionary_encode(pieces.flatten())
-        words, which = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self.known.get, words))
         new = [w for w, x in zip(words, found) if x is None]
         if new:
-            if len(self.known) > self.capacity:
-                self.known = {w: x for w, x in zip(words, found) if x is not None}
-            self._learn(new)
+            if len(self.known) > self.capacity // 2:
+                self.older, self.known = self.known, {w: x for w, x in zip(words, found) if x is not None}
+            self.known.update((w, self.older[w]) for w in new if w in self.older)
+            self._learn([w for w in new if w not in self.known])
             found = [self.known[w] if x is None else x for w, x in zip(words, found)]
-        ids = np.frombuffer(b"".join(found), "<u4")
-        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        first = np.cumsum(size) - size
-        size, first = size[which], first[which]
-        ends = np.r_[0, np.cumsum(size)]
-        at = np.repeat(first - ends[:-1], size)
-        at += np.arange(len(at))
-        return ids[at], ends[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
+        coded = pa.array(found, pa.large_binary()).take(coded.indices)
+        ends = offsets_of(coded) // 4
+        ids = np.frombuffer(coded.buffers()[2] or b"", "<u4")[: ends[-1]]
+        return ids, ends[pieces.offsets.to_numpy() - pieces.offsets[0].as_py()]
 
 
 @lru_cache(maxsize=2)

@@ -67,6 +67,28 @@ def test_every_letter_before_a_mark_encodes_like_plain_text(name):
     assert [t for t, a, b, p in zip(texts, bounds, bounds[1:], plain) if found[a:b] != p.ids] == []
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_letters_before_punctuation_encode_like_plain_text(name):
+    marks = [chr(c) for c in range(33, 127) if not chr(c).isalnum()] + ["\n", "\n\n", " \n", "\t\n ", "=\u0338"]
+    texts = [f"{a}word{b}{c}s{b}" for a in ("", " ", "\n", "É") for b in marks for c in ("", *marks)]
+    texts += ["WORD word<|endoftext|>s", "", "it's\nIT'S", "<|ENDOFTEXT|>.\nNew"]
+    ids, bounds = WordEncoder(tokenizer_path(name)).encode(pa.array(texts))
+    plain = Tokenizer.from_file(tokenizer_path(name)).encode_batch_fast(texts, add_special_tokens=False)
+    assert [t for t, a, b, p in zip(texts, bounds, bounds[1:], plain) if ids[a:b].tolist() != p.ids] == []
+    assert WordEncoder(tokenizer_path(name)).encode(pa.array([], pa.string()))[1].tolist() == [0]
+
+
+def test_a_word_is_encoded_once_however_it_is_written_or_followed(monkeypatch):
+    encoder, learned = WordEncoder(tokenizer_path(WORDS), capacity=20), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.extend(words), learn(words)))
+    encoder.encode(pa.array(["word word! word? (word) word;\nword"]))
+    for i in range(10):  # more words than are kept
+        encoder.encode(pa.array(["word " + " ".join(f"{chr(97 + i)}{chr(97 + j)}" for j in range(6))]))
+    assert learned.count("word") == 1 and not [w for w in learned if "word" in w and w not in ("word", "(word")]
+    assert len(encoder.known) + len(encoder.older) < 40
+
+
 def test_id_files_round_trip(spark, docs, empty, tmp_path):
     idfiles.write_id_files(docs, tokenizer_path(BYTES), 0, str(tmp_path / "ids"))
     got = sorted(map(tuple, idfiles.read_id_files(spark, str(tmp_path / "ids")).collect()), key=lambda r: r[1])
