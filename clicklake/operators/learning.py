@@ -54,23 +54,28 @@ PROPENSITY_FEATURES = [
 ]
 
 
-def session_features(events: DataFrame, early_seconds: int = EARLY_SECONDS) -> DataFrame:
+def session_features(events: DataFrame, early_seconds: int = EARLY_SECONDS, log: DataFrame | None = None) -> DataFrame:
     """Per session: features of its first ``early_seconds`` (purchases excluded) and its outcome.
 
     Columns: user_session, session_start, session_end, purchased, the
     feature columns. Session bounds come from one aggregation and are joined
-    back, so no session is ever sorted as a whole.
+    back, so no session is ever sorted as a whole. Repeated rows change no
+    bounds, so they come from ``log``, the rows that ``events`` were merged
+    from, if it is given; that saves merging all events once more.
     """
-    rows = events.where(F.col("user_session").isNotNull()).withColumn("ts", event_timestamp("event_time"))
-    rows = rows.where(F.col("ts").isNotNull()).withColumn("t", F.unix_seconds("ts"))
-    bounds = rows.groupBy("user_session").agg(
+
+    def timed(df: DataFrame) -> DataFrame:
+        rows = df.where(F.col("user_session").isNotNull()).withColumn("ts", event_timestamp("event_time"))
+        return rows.where(F.col("ts").isNotNull()).withColumn("t", F.unix_seconds("ts"))
+
+    bounds = timed(events if log is None else log).groupBy("user_session").agg(
         F.min("t").alias("start_t"),
         F.max("t").alias("end_t"),
         F.bool_or(_is("purchase")).alias("purchased"),
         F.min_by("event_time", "t").alias("first_time"),
     )
     early = (
-        rows.join(bounds.select("user_session", "start_t"), "user_session")
+        timed(events).join(bounds.select("user_session", "start_t"), "user_session")
         .where((F.col("t") <= F.col("start_t") + early_seconds) & ~_is("purchase"))
         .groupBy("user_session")
         .agg(
@@ -102,13 +107,14 @@ class Propensity:
     scores: DataFrame
 
 
-def purchase_propensity(events: DataFrame, open_seconds: int = OPEN_SECONDS) -> Propensity:
+def purchase_propensity(events: DataFrame, open_seconds: int = OPEN_SECONDS, log: DataFrame | None = None) -> Propensity:
     """Train on closed sessions, report held-out AUC and score the open ones.
 
     A session is open when its last event lies within ``open_seconds`` of the
-    log's latest event and it has not purchased yet.
+    log's latest event and it has not purchased yet. ``log`` are the rows that
+    ``events`` were merged from, see :func:`session_features`.
     """
-    feats = session_features(events).checkpoint()
+    feats = session_features(events, log=log).checkpoint()
     latest = feats.select(F.max("end_t")).scalar()
     is_open = (F.col("end_t") > latest - open_seconds) & (F.col("label") == 0.0)
     closed = feats.where(~is_open)

@@ -19,7 +19,7 @@ def _merged(spark: SparkSession, root: str, price: bool = True, labels: bool = T
 
 def session_purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
     """Open sessions scored with the probability that they end in a purchase."""
-    return learning.purchase_propensity(_merged(spark, root, labels=False)).scores
+    return learning.purchase_propensity(_merged(spark, root, labels=False), log=raw_events(spark, root)).scores
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:

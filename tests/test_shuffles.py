@@ -1,6 +1,6 @@
 """What jobs hold and move at once: plans are checked where rows of one key or one file would pile up in a task."""
 
-from clicklake.operators import learning
+from clicklake.operators import lake, learning
 from clicklake.plans import models, warehouse
 from clicklake.sources.files import sink_csv
 from clicklake.sources.tables import RAW_COLUMNS, raw_events
@@ -15,6 +15,20 @@ def test_user_features_need_one_deal_of_the_log(spark, small_root):
     assert found.count("Exchange hashpartitioning") == found.count("REPARTITION_BY_COL") == 1
 
 
+def test_session_bounds_need_no_merged_events(spark):
+    kinds = ["view", "cart", "view", "purchase"]
+    rows = [  # made up for the test; every row is there twice
+        (f"2023-12-01 10:{i % 60:02}:00 UTC", kinds[i % 4], f"p{i % 7}", "1", None, "b", f"{i}.5", f"u{i % 9}", f"s{i % 9}" if i % 10 else None)
+        for i in [*range(100), *range(100)]
+    ]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    merged = lake.merged_events(raw, labels=False)
+    once, twice = learning.session_features(merged, log=raw), learning.session_features(merged)
+    assert plan(once).count("Exchange hashpartitioning(event_time") == 1 < plan(twice).count("Exchange hashpartitioning(event_time")
+    columns = [c for c in once.columns if c != "early_mean_price"]  # an average of doubles depends on their order
+    assert sorted(once.select(*columns).collect()) == sorted(twice.select(*columns).collect())
+
+
 def test_a_hot_product_is_summed_up_before_it_is_dealt_out(spark, small_root):
     products = plan(warehouse.first_listed(raw_events(spark, small_root), "korvana"))
     assert "Join" not in products and "Sort" not in products.split("Exchange")[-1]
